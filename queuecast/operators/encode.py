@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast import config as C
+from queuecast.session import checkpoint_root
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -24,7 +25,9 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 def ordinal_dictionary(df: DataFrame, column: str, code_column: str) -> DataFrame:
     """Distinct values of ``column`` numbered from 0 in ascending code-point order."""
+    checkpoint_root(df.sparkSession)
     ordered = df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)
+    # Pin the ids: they depend on partition layout, so a recomputation must not reassign them.
     tagged = ordered.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_id"), _ROW_BITS)
     sizes = sorted((r["p"], r["n"]) for r in tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())

@@ -269,3 +269,169 @@ def assemble_feature_vector_job(spark, folder):
 def kfold_assign_job(spark, folder):
     feats = training_features(spark, folder).features
     return assign_folds(feats.select(*KEY)).select(*KEY, "fold")
+
+
+# ---------------------------------------------------------------- trees and forecasts
+
+def _tree(spark, folder):
+    from queuecast.plans.forecast import tree_forecast
+
+    return tree_forecast(spark, folder)
+
+
+def gbt_fit_predict_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Boosted trees fitted on every training row; a forecast for every valid, known scoring reading."""
+    from queuecast.plans.forecast import score_folder
+
+    forecast, _ = _tree(spark, folder)
+    pred, _ = score_folder(spark, folder, forecast)
+    return pred.select(*KEY, "y_pred")
+
+
+def forecast_gbt_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The tree job: fit (or reuse the saved fit), score the scoring files, write the submission."""
+    from queuecast.plans.forecast import score_folder, submission_rows
+    from queuecast.sources.submission import write_submission
+
+    out = job_folder(spark, "forecast_gbt")
+    forecast, _ = _tree(spark, folder)
+    pred, quarantine = score_folder(spark, folder, forecast)
+    pred.write.mode("overwrite").parquet(f"{out}/predictions")
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    rows = submission_rows(spark.read.parquet(f"{out}/predictions"))
+    write_submission(rows, f"{out}/submission")
+    return rows
+
+
+def write_submission_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast rows written as a header CSV (overwriting), returned as the text read back."""
+    from queuecast.sources.submission import read_submission_text, write_submission
+
+    out = job_folder(spark, "submission")
+    rows = forecast_gbt_job(spark, folder)
+    write_submission(rows, f"{out}/submission")
+    write_submission(rows, f"{out}/submission")
+    return read_submission_text(spark, f"{out}/submission")
+
+
+def attach_predictions_job(spark: SparkSession, folder: str) -> DataFrame:
+    from queuecast.plans.forecast import attach_to_lines, landed_scoring, score_folder
+
+    forecast, _ = _tree(spark, folder)
+    pred, _ = score_folder(spark, folder, forecast)
+    return attach_to_lines(landed_scoring(spark, folder), pred)
+
+
+def reload_and_score_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the saved tree forecast in a new session and score without refitting.
+
+    Raises when any reloaded prediction differs from the fitted model's.
+    """
+    from queuecast.plans.forecast import TreeForecast, score_folder, submission_rows
+
+    forecast, path = _tree(spark, folder)
+    fresh = spark.newSession()
+    reloaded = TreeForecast.load(fresh, path)
+    out = job_folder(spark, "reload_and_score")
+    in_memory, _ = score_folder(spark, folder, forecast)
+    again, _ = score_folder(fresh, folder, reloaded)
+    again.write.mode("overwrite").parquet(f"{out}/predictions")
+    again = fresh.read.parquet(f"{out}/predictions")
+    diff = again.alias("a").join(in_memory.alias("b"), KEY, "full_outer").filter(
+        ~F.col("a.y_pred").eqNullSafe(F.col("b.y_pred"))).count()
+    if diff:
+        raise RuntimeError(f"{diff} reloaded predictions differ from the fitted model")
+    return submission_rows(spark.read.parquet(f"{out}/predictions"))
+
+
+def naive_baseline_rmse_job(spark, folder):
+    from queuecast.plans.evaluation import naive_baselines
+
+    return naive_baselines(clean_readings(spark, folder))
+
+
+def gbt_holdout_rmse_job(spark, folder):
+    from queuecast.plans.evaluation import gbt_holdout
+
+    return gbt_holdout(clean_readings(spark, folder), clean_weather(spark, folder).clean)
+
+
+# ---------------------------------------------------------------- the small network
+
+def _cross_validation(spark, folder):
+    from queuecast.models.mlp import AdamSettings
+    from queuecast.plans.evaluation import CrossValidation, cross_validate
+    from queuecast.plans.forecast import usable_features
+    from queuecast.plans.registry import fit_or_load
+
+    settings = AdamSettings()
+
+    def fit():
+        tf = training_features(spark, folder)
+        feats = tf.features.persist(StorageLevel.MEMORY_AND_DISK)
+        cv = cross_validate(feats, usable_features(tf.state), 5, 42, settings)
+        feats.unpersist()
+        tf.release()
+        return cv
+
+    from queuecast.plans.forecast import _inputs
+
+    cv, _ = fit_or_load(spark, "mlp-cv", _inputs(folder), repr(settings), fit=fit,
+                        save=lambda m, p: m.save(spark, p), load=lambda p: CrossValidation.load(spark, p))
+    return cv
+
+
+def cross_validate_mlp_job(spark, folder):
+    return _cross_validation(spark, folder).table(spark)
+
+
+def mlp_learning_curve_job(spark, folder):
+    return _cross_validation(spark, folder).curve(spark)
+
+
+def forecast_mlp_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validate, keep the last fold's network and scaler, save, reload and forecast."""
+    from queuecast.models.mlp import ScaledNetwork
+    from queuecast.plans.forecast import network_predictions, submission_rows
+    from queuecast.sources.submission import write_submission
+
+    out = job_folder(spark, "forecast_mlp")
+    cv = _cross_validation(spark, folder)
+    cv.table(spark).write.mode("overwrite").parquet(f"{out}/cross_validation")
+    cv.curve(spark).write.mode("overwrite").parquet(f"{out}/learning_curve")
+    cv.network(4).save(spark, f"{out}/network")
+    network = ScaledNetwork.load(spark, f"{out}/network")
+    tf = training_features(spark, folder)
+    scoring = clean_scoring(spark, folder)
+    sf = FE.build_scoring_features(scoring.valid, clean_weather(spark, folder).clean, tf.state)
+    network_predictions(network, sf.features).write.mode("overwrite").parquet(f"{out}/predictions")
+    rows = submission_rows(spark.read.parquet(f"{out}/predictions"))
+    write_submission(rows, f"{out}/submission")
+    return rows
+
+
+def mlp_holdout_rmse_job(spark, folder):
+    from queuecast.plans.evaluation import mlp_holdout
+
+    return mlp_holdout(clean_readings(spark, folder), clean_weather(spark, folder).clean)
+
+
+def mlp_predict_job(spark, folder):
+    """Standardized training rows scored by the seeded initial network (weights given, not fitted)."""
+    from queuecast.models.mlp import ReluNetwork
+
+    std = standardize_features_job(spark, folder)
+    net = ReluNetwork.initial(len(C.FEATURES), 5, 42)
+    return std.select(*KEY, net.expression([F.col(c) for c in C.FEATURES]).alias("y_pred"))
+
+
+def mlp_fit_job(spark, folder):
+    """Fit the network on every standardized training row; return its parameters as rows."""
+    from queuecast.models.mlp import train_folds
+    from queuecast.plans.forecast import usable_features
+
+    tf = training_features(spark, folder)
+    feats = tf.features.persist(StorageLevel.MEMORY_AND_DISK)
+    result = train_folds(feats, usable_features(tf.state), C.LABEL, None, [-1])[0]
+    rows = result.network.network.parameter_rows()
+    return spark.createDataFrame(rows, "parameter string, i int, j int, value double")

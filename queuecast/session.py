@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,19 +37,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs keep their intermediate tables, models and streaming checkpoints under
     this folder, which on a cluster must be shared storage visible to every
-    executor.  The setting is read from the session; it is an error for it to
-    be unset, because a machine-local fallback would break on a cluster.
+    executor.  The setting is read from the session.  Only a local-mode
+    session without the setting gets a fresh folder of its own; on a cluster
+    an unset value is an error, since a machine-local folder would break there.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir() or root
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running jobs that write state"
-        )
+        root = sc.getConf().get("spark.checkpoint.dir", None)
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="queuecast-")
+        if not root:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage before running jobs that write state"
+            )
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
