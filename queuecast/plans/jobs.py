@@ -435,3 +435,13 @@ def mlp_fit_job(spark, folder):
     result = train_folds(feats, usable_features(tf.state), C.LABEL, None, [-1])[0]
     rows = result.network.network.parameter_rows()
     return spark.createDataFrame(rows, "parameter string, i int, j int, value double")
+
+
+def upsert_daily_predictions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge each scoring file's forecasts, file by file in name order, into a keyed prediction table."""
+    from queuecast.plans.forecast import landed_scoring
+    from queuecast.plans.merge import merge_files_in_order
+
+    forecast, _ = _tree(spark, folder)
+    root = job_folder(spark, "daily_predictions")
+    return merge_files_in_order(spark, landed_scoring(spark, folder), root, forecast, clean_weather(spark, folder).clean)
