@@ -17,14 +17,17 @@ from queuecast.functions.calendar import flag
 
 
 def _windows(cols: C.PanelColumns):
-    w = Window.partitionBy(*cols.cross_section)
-    wo = w.orderBy(F.col(cols.wait).asc_nulls_last())
-    return w, wo
+    # The ordered spec and the whole-partition frame share partitioning and
+    # ordering, so Spark evaluates them in one Window operator after one sort.
+    # The median cannot take an ordering; its window reuses that sort order.
+    wo = Window.partitionBy(*cols.cross_section).orderBy(F.col(cols.wait).asc_nulls_last())
+    w = wo.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return w, wo, Window.partitionBy(*cols.cross_section)
 
 
 def peer_columns(cols: C.PanelColumns = C.DEFAULT_COLUMNS) -> dict[str, Column]:
     """Expressions for the ten peer features, in feature order."""
-    w, wo = _windows(cols)
+    w, wo, wu = _windows(cols)
     x = F.col(cols.wait)
     cap = F.col(cols.capacity)
     mean = F.avg(x).over(w)
@@ -37,7 +40,7 @@ def peer_columns(cols: C.PanelColumns = C.DEFAULT_COLUMNS) -> dict[str, Column]:
     cap_sum = F.coalesce(F.sum(cap).over(w), F.lit(0.0))
     return {
         "park_cwt_mean_t": mean,
-        "park_cwt_median_t": F.median(x).over(w),
+        "park_cwt_median_t": F.median(x).over(wu),
         "park_cwt_std_t": std,
         "cwt_rank_within_time": pct_rank.cast("double"),
         "cwt_dev_from_mean": dev,

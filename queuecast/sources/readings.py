@@ -2,9 +2,14 @@
 
 Readings arrive more than once: whole rows are re-sent, and a correction
 re-sends a key with a later ``INGESTED_AT``.  The current value of a key is
-its latest arrival.  The reduction is one hash aggregate on the key whose
-buffer is a single struct (max by arrival time), so Spark combines map-side
-before the shuffle and no key ever holds more than one row in memory.
+its latest arrival.  The reduction is one aggregate on the key holding, per
+column, the value at the latest arrival (``max_by``): fixed-width buffers, so
+it runs as a hash aggregate and no key ever holds more than one row.
+
+By default the rows are first hash-partitioned by cross-section (site,
+time).  That satisfies the grouping on the full key, and the weather join
+and the peer windows downstream are keyed on the cross-section too, so the
+readings cross the network once on the whole feature path.
 """
 
 from __future__ import annotations
@@ -18,18 +23,20 @@ from queuecast import config as C
 from queuecast.sources.common import normalise_missing
 
 
-def ingest_wait_readings(raw: DataFrame, cols: C.PanelColumns = C.DEFAULT_COLUMNS) -> DataFrame:
+def ingest_wait_readings(raw: DataFrame, cols: C.PanelColumns = C.DEFAULT_COLUMNS,
+                         cluster_by_cross_section: bool = True) -> DataFrame:
     """One row per (site, entity, time), taken from the latest-arriving row; NaN becomes null.
 
-    Rows tied on arrival time are copies, and the struct maximum breaks any
-    remaining tie on the values themselves, so the result never depends on
+    Rows tied on arrival time are exact copies, so taking each column at the
+    latest arrival yields one consistent row and the result never depends on
     row order or partitioning.
     """
     key = cols.key
     rest = [c for c in raw.columns if c not in key and c != cols.ingested_at]
-    latest = raw.groupBy(*key).agg(F.max(F.struct(cols.ingested_at, *rest)).alias("_latest"))
-    out = latest.select(*key, *[F.col(f"_latest.{c}").alias(c) for c in rest], F.col(f"_latest.{cols.ingested_at}").alias(cols.ingested_at))
-    return normalise_missing(out)
+    src = raw.repartition(*[F.col(c) for c in cols.cross_section]) if cluster_by_cross_section else raw
+    arrived = F.col(cols.ingested_at)
+    latest = src.groupBy(*key).agg(*[F.max_by(F.col(c), arrived).alias(c) for c in rest], F.max(arrived).alias(cols.ingested_at))
+    return normalise_missing(latest)
 
 
 @dataclass

@@ -2,9 +2,10 @@
 
 A slot may be landed twice.  Exact copies count once; a slot whose rows
 disagree is a conflict and is quarantined whole.  Both outcomes come from a
-single hash aggregate per (site, time): the minimum and maximum of the row
-as a struct are equal exactly when all rows of the slot are copies (null
-equal to null).  That aggregate combines map-side and holds two rows per key.
+single hash aggregate per (site, time): the rows of a slot are copies exactly
+when, in every column, the minimum equals the maximum and the values are
+either all null or all present.  The buffers are fixed-width numbers, so the
+aggregate combines map-side and holds a few numbers per key.
 """
 
 from __future__ import annotations
@@ -29,12 +30,16 @@ def ingest_weather(raw: DataFrame, cols: C.PanelColumns = C.DEFAULT_COLUMNS) ->
     key = cols.cross_section
     norm = normalise_missing(raw)
     rest = [c for c in norm.columns if c not in key]
-    per_key = norm.groupBy(*key).agg(
-        F.min(F.struct(*rest)).alias("_lo"),
-        F.max(F.struct(*rest)).alias("_hi"),
-    )
-    consistent = F.col("_lo").eqNullSafe(F.col("_hi"))
-    passing = per_key.filter(consistent).select(*key, *[F.col(f"_lo.{c}").alias(c) for c in rest])
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(rest):
+        aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}"), F.count(c).alias(f"_n{i}")]
+    per_key = norm.groupBy(*key).agg(*aggs)
+    consistent = F.lit(True)
+    for i in range(len(rest)):
+        same = F.col(f"_lo{i}").eqNullSafe(F.col(f"_hi{i}"))
+        all_or_none = (F.col(f"_n{i}") == 0) | (F.col(f"_n{i}") == F.col("_rows"))
+        consistent = consistent & same & all_or_none
+    passing = per_key.filter(consistent).select(*key, *[F.col(f"_lo{i}").alias(c) for i, c in enumerate(rest)])
     clean = passing.select(*[c for c in norm.columns])
     conflict_keys = per_key.filter(~consistent).select(*key)
     quarantine = norm.join(conflict_keys, key, "left_semi").withColumn("reason", F.lit("conflicting_readings"))
