@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
-DEFAULT_MAX_BAND_ROWS = 1_000_000
+DEFAULT_MAX_BAND_ROWS = 50_000
 
 
 @dataclass
