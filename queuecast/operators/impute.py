@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast import config as C
-from queuecast.operators.medians import approx_medians, exact_medians
+from queuecast.operators.medians import DEFAULT_ACCURACY, approx_medians, exact_medians
 
 
 @dataclass
@@ -27,7 +27,7 @@ class MedianImputer:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: list[str], zero_fill: list[str] | None = None, exact: bool = True,
-            accuracy: int = 10_000) -> "MedianImputer":
+            accuracy: int = DEFAULT_ACCURACY) -> "MedianImputer":
         zero_fill = list(C.ZERO_FILL if zero_fill is None else zero_fill)
         table = (exact_medians if exact else approx_medians)(df, columns, accuracy=accuracy)
         rows = table.collect()

@@ -18,8 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
-DEFAULT_MAX_BAND_ROWS = 50_000
+# Sketch accuracy: rank error at most n / accuracy.  1,000 keeps sketches small and fast.
+DEFAULT_ACCURACY = 1_000
+# Bands up to this many rows per column are ranked directly, without sketch rounds.
+DEFAULT_MAX_BAND_ROWS = 1_000_000
 
 
 @dataclass

@@ -310,6 +310,7 @@ def write_submission_job(spark: SparkSession, folder: str) -> DataFrame:
     out = job_folder(spark, "submission")
     rows = forecast_gbt_job(spark, folder)
     write_submission(rows, f"{out}/submission")
+    # A rerun replaces the earlier submission rather than adding to it.
     write_submission(rows, f"{out}/submission")
     return read_submission_text(spark, f"{out}/submission")
 
