@@ -221,7 +221,8 @@ FROM clean c JOIN dict d ON c.ENTITY_DESCRIPTION_SHORT = d.ENTITY_DESCRIPTION_SH
 
 PARSE_TIMESTAMP_SQL = r"""
 WITH t AS (
-  SELECT SOURCE_FILE, LINE_NO, DATETIME AS DATETIME_TEXT, trim(DATETIME, ' \t\n\r') AS s FROM wait_scoring_raw),
+  SELECT SOURCE_FILE, LINE_NO, DATETIME AS DATETIME_TEXT, regexp_replace(DATETIME, '^\s+|\s+$', '', 'g') AS s
+  FROM wait_scoring_raw),
 p AS (
   SELECT *, CASE WHEN regexp_matches(s, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$')
                   AND CAST(substr(s, 12, 2) AS INTEGER) <= 23 AND CAST(substr(s, 15, 2) AS INTEGER) <= 59
@@ -303,3 +304,80 @@ FROM unfilled"""
 
 _REFERENCE_ROWS = _UNFILLED.replace("  WHERE WAIT_TIME_IN_2H IS NOT NULL)", "  )")
 BUILD_FEATURES_REFERENCE_MODE_SQL = f"WITH {_REFERENCE_ROWS}\nSELECT {_filled_select('unfilled', True)} FROM unfilled"
+
+
+_SCORING_MEASURES = ["ADJUST_CAPACITY", "DOWNTIME", "CURRENT_WAIT_TIME", "TIME_TO_PARADE_1", "TIME_TO_PARADE_2", "TIME_TO_NIGHT_SHOW"]
+
+
+def _clean_cell_sql(c: str) -> str:
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN {t} IS NULL OR lower({t}) IN ('', 'na', 'nan', 'null') THEN NULL ELSE {t} END"
+
+
+_VALID_NUMBERS = " AND ".join(
+    f"(m_{c} IS NULL OR regexp_matches(m_{c}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'))" for c in _SCORING_MEASURES
+)
+
+INGEST_SCORING_TEXT_SQL = f"""
+WITH cells AS (
+  SELECT SOURCE_FILE, LINE_NO, regexp_replace(DATETIME, '^\\s+|\\s+$', '', 'g') AS ts_text,
+    {_clean_cell_sql("PARK_ID")} AS park_text,
+    {_clean_cell_sql("ENTITY_DESCRIPTION_SHORT")} AS name,
+    {", ".join(f"{_clean_cell_sql(c)} AS m_{c}" for c in _SCORING_MEASURES)}
+  FROM wait_scoring_raw),
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_matches(ts_text, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+              AND CAST(substr(ts_text, 12, 2) AS INTEGER) <= 23 AND CAST(substr(ts_text, 15, 2) AS INTEGER) <= 59
+              AND CAST(substr(ts_text, 18, 2) AS INTEGER) <= 59
+         THEN CAST(try_strptime(replace(ts_text, 'T', ' '), '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END AS ts
+  FROM cells),
+valid AS (
+  SELECT * FROM typed
+  WHERE ts IS NOT NULL
+    AND park_text IS NOT NULL AND regexp_matches(park_text, '^[+-]?[0-9]+$') AND TRY_CAST(park_text AS BIGINT) IS NOT NULL
+    AND name IS NOT NULL
+    AND {_VALID_NUMBERS})
+SELECT SOURCE_FILE, LINE_NO, CAST(park_text AS BIGINT) AS PARK_ID, name AS ENTITY_DESCRIPTION_SHORT, ts AS DATETIME,
+  {", ".join(f"CAST(m_{c} AS DOUBLE) AS {c}" for c in _SCORING_MEASURES)}
+FROM valid
+QUALIFY row_number() OVER (PARTITION BY CAST(park_text AS BIGINT), name, ts ORDER BY SOURCE_FILE, LINE_NO) = 1"""
+
+
+_SCORING_PEERS = PEERS_CTE.replace("peers AS (", "speers AS (").replace("FROM base", "FROM sbase")
+
+
+def _fill_features(source: str) -> str:
+    parts = []
+    for c in _MEDIAN_COLUMNS:
+        if c == "WAIT_TIME_IN_2H":
+            continue
+        if c in ("rain_1h", "snow_1h"):
+            parts.append(f"coalesce({c}, 0.0) AS {c}")
+        elif c in _INT_COLUMNS:
+            parts.append(f"CAST(coalesce({c}, (SELECT median({c}) FROM {source})) AS INTEGER) AS {c}")
+        else:
+            parts.append(f"coalesce({c}, (SELECT median({c}) FROM {source})) AS {c}")
+    return ",\n  ".join(parts)
+
+
+# Scoring features: cross-sections from all valid scoring lines, codes and medians from training.
+BUILD_SCORING_FEATURES_SQL = f"""WITH {_UNFILLED},
+sc AS ({INGEST_SCORING_TEXT_SQL}),
+sjoined AS (
+  SELECT s.SOURCE_FILE, s.LINE_NO, s.PARK_ID, s.ENTITY_DESCRIPTION_SHORT, s.DATETIME, s.ADJUST_CAPACITY, s.DOWNTIME,
+    s.CURRENT_WAIT_TIME, s.TIME_TO_PARADE_1, s.TIME_TO_NIGHT_SHOW,
+    w.temp, w.feels_like, w.dew_point, w.pressure, w.humidity, w.wind_speed, w.clouds_all, w.rain_1h, w.snow_1h
+  FROM sc s LEFT JOIN weather w ON s.PARK_ID = w.PARK_ID AND s.DATETIME = w.DATETIME),
+sbase AS (SELECT * FROM sjoined), {_SCORING_PEERS},
+sfeat AS (
+  SELECT p.SOURCE_FILE, p.LINE_NO, p.PARK_ID, p.ENTITY_DESCRIPTION_SHORT, p.DATETIME, d.entity_code,
+    ADJUST_CAPACITY, DOWNTIME, CURRENT_WAIT_TIME, TIME_TO_PARADE_1, TIME_TO_NIGHT_SHOW,
+    temp, feels_like, dew_point, pressure, humidity, wind_speed, clouds_all, rain_1h, snow_1h,
+    {CALENDAR_SELECT},
+    park_cwt_mean_t, park_cwt_median_t, park_cwt_std_t, cwt_rank_within_time, cwt_dev_from_mean,
+    cwt_zscore_in_time, park_capacity_sum_t, ride_share_of_capacity_t, cap_times_cwt, downtime_flag
+  FROM speers p JOIN dict d ON p.ENTITY_DESCRIPTION_SHORT = d.dict_name)
+SELECT SOURCE_FILE, LINE_NO, PARK_ID, ENTITY_DESCRIPTION_SHORT, DATETIME, entity_code,
+  {_fill_features("unfilled")}
+FROM sfeat"""

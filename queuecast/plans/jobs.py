@@ -184,22 +184,50 @@ def training_features(spark: SparkSession, folder: str, exact_medians: bool = Tr
     return FE.build_training_features(clean_readings(spark, folder), clean_weather(spark, folder).clean, exact_medians)
 
 
+def _state_inputs(folder: str) -> list[str]:
+    return [f"{folder.rstrip('/')}/{READINGS}.parquet", f"{folder.rstrip('/')}/{WEATHER}.parquet"]
+
+
 def build_training_features_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and write the training feature table and its fitted state; return the table."""
+    """Fit and write the training feature table and its fitted state; return the table.
+
+    The fitted state (medians, dictionary) is registered for these inputs, so
+    scoring jobs load it instead of refitting.
+    """
+    from queuecast.plans.registry import fingerprint, mark_complete
+    from queuecast.session import checkpoint_root
+
     out = job_folder(spark, "training_features")
     tf = training_features(spark, folder)
-    tf.state.save(spark, f"{out}/state")
     tf.features.write.mode("overwrite").parquet(f"{out}/table")
+    state_path = f"{checkpoint_root(spark)}/models/features-{fingerprint(spark, _state_inputs(folder), 'exact')}"
+    tf.state.save(spark, state_path)
+    mark_complete(spark, state_path)
+    tf.release()
     return spark.read.parquet(f"{out}/table")
 
 
+def feature_state(spark: SparkSession, folder: str) -> FE.FeatureState:
+    """The fitted feature state for this folder's training tables, fitting it on first use."""
+    from queuecast.plans.registry import fit_or_load
+
+    def fit():
+        tf = training_features(spark, folder)
+        tf.release()
+        return tf.state
+
+    state, _ = fit_or_load(spark, "features", _state_inputs(folder), "exact", fit=fit,
+                           save=lambda st, p: st.save(spark, p), load=lambda p: FE.FeatureState.load(spark, p))
+    return state
+
+
 def build_scoring_features_job(spark: SparkSession, folder: str) -> DataFrame:
     """Scoring features with the training fit; unknown names and bad lines are quarantined."""
     out = job_folder(spark, "scoring_features")
-    tf = training_features(spark, folder)
+    state = feature_state(spark, folder)
     weather = clean_weather(spark, folder).clean
     scoring = clean_scoring(spark, folder)
-    sf = FE.build_scoring_features(scoring.valid, weather, tf.state)
+    sf = FE.build_scoring_features(scoring.valid, weather, state)
     scoring.quarantine.unionByName(sf.unknown.select("SOURCE_FILE", "LINE_NO", "reason")).write.mode("overwrite").parquet(f"{out}/quarantine")
     return sf.features
 
@@ -402,9 +430,8 @@ def forecast_mlp_job(spark: SparkSession, folder: str) -> DataFrame:
     cv.curve(spark).write.mode("overwrite").parquet(f"{out}/learning_curve")
     cv.network(4).save(spark, f"{out}/network")
     network = ScaledNetwork.load(spark, f"{out}/network")
-    tf = training_features(spark, folder)
     scoring = clean_scoring(spark, folder)
-    sf = FE.build_scoring_features(scoring.valid, clean_weather(spark, folder).clean, tf.state)
+    sf = FE.build_scoring_features(scoring.valid, clean_weather(spark, folder).clean, feature_state(spark, folder))
     network_predictions(network, sf.features).write.mode("overwrite").parquet(f"{out}/predictions")
     rows = submission_rows(spark.read.parquet(f"{out}/predictions"))
     write_submission(rows, f"{out}/submission")

@@ -19,6 +19,7 @@ CASES = [
     ("ingest_wait_readings_job", "INGEST_WAIT_READINGS_SQL"),
     ("ingest_weather_job", "INGEST_WEATHER_SQL"),
     ("parse_timestamp_job", "PARSE_TIMESTAMP_SQL"),
+    ("ingest_scoring_text_job", "INGEST_SCORING_TEXT_SQL"),
     ("join_weather_job", "JOIN_WEATHER_SQL"),
     ("drop_sparse_columns_job", "DROP_SPARSE_COLUMNS_SQL"),
     ("column_null_ratios_job", "COLUMN_NULL_RATIOS_SQL"),
@@ -31,6 +32,7 @@ CASES = [
     ("impute_precipitation_job", "IMPUTE_PRECIPITATION_SQL"),
     ("build_training_features_job", "BUILD_TRAINING_FEATURES_SQL"),
     ("build_features_reference_mode_job", "BUILD_FEATURES_REFERENCE_MODE_SQL"),
+    ("build_scoring_features_job", "BUILD_SCORING_FEATURES_SQL"),
     ("naive_baseline_rmse_job", "NAIVE_BASELINE_RMSE_SQL"),
 ]
 
