@@ -43,21 +43,23 @@ def duplicate_key_profile(df: DataFrame, key: list[str], table_name: str, ignore
     rest = [c for c in df.columns if c not in key]
     compared = [c for c in rest if c not in ignore]
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    lo = F.min(F.struct(*compared)) if compared else F.lit(0)
-    hi = F.max(F.struct(*compared)) if compared else F.lit(0)
-    per_key = copies.groupBy(*key).agg(
-        F.sum("_copies").alias("_rows"),
-        F.count(F.lit(1)).alias("_distinct_rows"),
-        lo.alias("_lo"),
-        hi.alias("_hi"),
-    )
+    # Rows of a key agree in a column when its minimum equals its maximum and
+    # the column is null in all of them or in none (NaN counts as a value).
+    aggs = [F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows")]
+    for i, c in enumerate(compared):
+        aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}"), F.count(c).alias(f"_n{i}")]
+    per_key = copies.groupBy(*key).agg(*aggs)
+    agree = F.lit(True)
+    for i in range(len(compared)):
+        all_or_none = (F.col(f"_n{i}") == 0) | (F.col(f"_n{i}") == F.col("_distinct_rows"))
+        agree = agree & F.col(f"_lo{i}").eqNullSafe(F.col(f"_hi{i}")) & all_or_none
     return per_key.agg(
         F.lit(table_name).alias("table_name"),
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_keys"),
         F.count_if(F.col("_rows") >= 2).alias("repeated_keys"),
         F.coalesce(F.sum(F.col("_rows") - F.col("_distinct_rows")), F.lit(0)).cast("bigint").alias("exact_copies"),
-        F.count_if(~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting_keys"),
+        F.count_if(~agree).alias("conflicting_keys"),
     )
 
 
