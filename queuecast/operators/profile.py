@@ -28,7 +28,7 @@ def column_null_ratios(readings: DataFrame, columns: list[str] | None = None) ->
     counts = readings.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(missing(c)).alias(f"_n{i}") for i, c in enumerate(columns)])
     stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nulls")) for i, c in enumerate(columns)]))
     return counts.select(F.col("_rows").alias("rows"), stacked.alias("_s")).select(
-        "_s.column_name", "rows", "_s.nulls", (F.col("_s.nulls") / F.col("rows")).alias("null_ratio")
+        "_s.column_name", "rows", "_s.nulls", F.try_divide(F.col("_s.nulls"), F.col("rows")).alias("null_ratio")
     )
 
 
