@@ -55,8 +55,8 @@ def holdout_features(readings: DataFrame, weather: DataFrame) -> HoldoutFeatures
     labelled = derived.filter(F.col(C.LABEL).isNotNull())
     train_rows, hold_rows = split_by_date(labelled)
     dictionary = EntityDictionary.fit(train_rows)
-    unfilled_train = FE._feature_projection(dictionary.transform(train_rows)).persist(StorageLevel.MEMORY_AND_DISK)
-    unfilled_hold = FE._feature_projection(dictionary.transform(hold_rows))
+    unfilled_train = FE.feature_projection(dictionary.transform(train_rows)).persist(StorageLevel.MEMORY_AND_DISK)
+    unfilled_hold = FE.feature_projection(dictionary.transform(hold_rows))
     state = FE.fit_feature_state(unfilled_train, dictionary)
     return HoldoutFeatures(FE.fill_features(unfilled_train, state), FE.fill_features(unfilled_hold, state), state)
 

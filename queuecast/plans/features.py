@@ -58,7 +58,7 @@ def derive_features(readings: DataFrame, weather: DataFrame, cols: C.PanelColumn
     return add_peer_features(add_calendar_features(joined, cols.time), cols)
 
 
-def _feature_projection(df: DataFrame, extra_front: list[str] = (), label: bool = True) -> DataFrame:
+def feature_projection(df: DataFrame, extra_front: list[str] = (), label: bool = True) -> DataFrame:
     cols = list(extra_front) + KEY + list(C.FEATURES) + ([C.LABEL] if label else [])
     return df.select(*cols)
 
@@ -67,7 +67,7 @@ def unfilled_training_features(readings: DataFrame, weather: DataFrame, dictiona
     """Labelled readings with every feature, before any fill."""
     derived = drop_sparse_columns(derive_features(readings, weather))
     coded = dictionary.transform(derived)
-    return _feature_projection(coded.filter(F.col(C.LABEL).isNotNull()))
+    return feature_projection(coded.filter(F.col(C.LABEL).isNotNull()))
 
 
 def fit_feature_state(unfilled: DataFrame, dictionary: EntityDictionary, exact: bool = True) -> FeatureState:
@@ -124,7 +124,7 @@ def build_scoring_features(scoring: DataFrame, weather: DataFrame, state: Featur
     coded = state.dictionary.transform(derived)
     unknown = state.dictionary.unknown(derived).select(SOURCE_FILE, LINE_NO, *KEY).withColumn("reason", F.lit("unknown_name"))
     filled = fill_features(coded, state)
-    return ScoringFeatures(_feature_projection(filled, [SOURCE_FILE, LINE_NO], label=False), unknown)
+    return ScoringFeatures(feature_projection(filled, [SOURCE_FILE, LINE_NO], label=False), unknown)
 
 
 def build_features_reference_mode(readings: DataFrame, weather: DataFrame) -> DataFrame:
@@ -137,6 +137,6 @@ def build_features_reference_mode(readings: DataFrame, weather: DataFrame) -> Da
     """
     dictionary = EntityDictionary.fit(readings)
     derived = drop_sparse_columns(derive_features(readings, weather))
-    rows = _feature_projection(dictionary.transform(derived)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = feature_projection(dictionary.transform(derived)).persist(StorageLevel.MEMORY_AND_DISK)
     state = fit_feature_state(rows, dictionary)
     return fill_features(rows, state, include_label=True)
