@@ -37,22 +37,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs keep their intermediate tables, models and streaming checkpoints under
     this folder, which on a cluster must be shared storage visible to every
-    executor.  The setting is read from the session.  Only a local-mode
-    session without the setting gets a fresh folder of its own; on a cluster
-    an unset value is an error, since a machine-local folder would break there.
+    executor.  The configured path itself is used, not the subfolder Spark
+    makes for each context, so a later process finds what an earlier one saved.
+    Only a local-mode session without the setting gets a fresh folder of its
+    own; on a cluster an unset value is an error.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
-        if not root and sc.master.startswith("local"):
-            root = tempfile.mkdtemp(prefix="queuecast-")
-        if not root:
+        if not sc.master.startswith("local["):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage before running jobs that write state"
             )
+        root = tempfile.mkdtemp(prefix="queuecast-")
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
