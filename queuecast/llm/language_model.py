@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuecast.llm.tables import DOC_ID, TEXT, id_remainder, landed, text_bytes, written
+from queuecast.llm.tables import DOC_ID, TEXT, hashed_sample, id_remainder, landed, text_bytes, written
 
 #: Closes every text; no word holds white space.
 END = b"\n"
@@ -51,7 +51,7 @@ def vocabulary(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class Lexicon:
-    """Counts of the most frequent tokens, and what is needed to weigh all others.
+    """Counts of the most frequent tokens, at most ``size``, and what is needed to weigh all others.
 
     The first ``symbols`` tokens are symbols of their own.  ``class_total``
     holds, for each class, the count and number of its other tokens plus one.
@@ -66,7 +66,16 @@ class Lexicon:
 
     @classmethod
     def build(cls, counted: DataFrame, size: int, symbols: int) -> Lexicon:
-        top = counted.orderBy(F.desc("c"), "token").limit(size).collect()
+        # Tokens per step of frequency, a sixteenth of a doubling each, tell how rare a listed token may be.
+        step = F.floor(16 * F.log2("c")).alias("step")
+        room, least = size, 1 << 20
+        for r in sorted(counted.groupBy(step).count().collect(), reverse=True):
+            room -= r["count"]
+            if room < 0:
+                break
+            least = r["step"]
+        top = counted.where(step >= least).collect()
+        top.sort(key=lambda r: (-r["c"], r["token"]))
         names, counts = [bytes(r["token"]) for r in top], np.array([r["c"] for r in top], np.int64)
         kind = (F.crc32(F.expr("substring(token, -2, 2)")) % CLASSES).cast("int").alias("kind")
         class_total, total, distinct = np.ones(CLASSES), 0, 0
@@ -220,8 +229,8 @@ def train(rows: DataFrame, lexicon: Lexicon, states: int = 8, passes: int = 3, f
     common = np.r_[lexicon.counts[: lexicon.symbols] + 1.0, lexicon.class_total]
     common /= common.sum()
     learned = rows.where("trains")
-    sample = learned.select(F.col("symbols").alias("s")).orderBy(F.xxhash64("s"), "s").limit(first_docs).collect()
-    model = _first_guess(segments([np.frombuffer(r["s"], np.int32) for r in sample], m), common, states)
+    sample = hashed_sample(learned.select("symbols"), first_docs, "symbols").collect()
+    model = _first_guess(segments([np.frombuffer(r["symbols"], np.int32) for r in sample], m), common, states)
 
     for _ in range(passes):
         shared = rows.sparkSession.sparkContext.broadcast(model)

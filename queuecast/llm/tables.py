@@ -34,3 +34,14 @@ def text_bytes(column: str) -> Column:
 def id_remainder(column: str, modulus: int) -> Column:
     """Stable remainder of an id, for held-out splits: crc32 of its decimal text; null ids get 0."""
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(0)) % modulus
+
+
+def hashed_sample(df: DataFrame, size: int, *keys: str) -> DataFrame:
+    """At most ``size`` rows, picked by a hash of their keys.
+
+    Rows are first thinned to a little more than ``size`` by that hash, so the
+    final ordering sees few rows from each task however large the table is.
+    """
+    spread = F.pmod(F.xxhash64(*keys), F.lit(1 << 30))
+    share = 1.2 * size / max(df.count(), 1)
+    return df.where(spread < int((1 << 30) * min(share, 1.0))).orderBy(spread, *keys).limit(size)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuecast.llm.tables import DOC_ID, TEXT, id_remainder, landed, written
+from queuecast.llm.tables import DOC_ID, TEXT, hashed_sample, id_remainder, landed, written
 
 WORD = re.compile(r"\w+")
 #: Lengths of the word beginnings that may vote.
@@ -129,7 +129,7 @@ class ToxicityModel:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_docs: int, id_col: str, text_col: str) -> DataFrame:
     """(body, y) of at most ``max_docs`` labelled documents, picked by a hash of their ids and written once."""
     picked = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(id_col).alias("_id")).agg(F.max(label).alias("y"))
-    picked = picked.orderBy(F.xxhash64("_id"), "_id").limit(max_docs)
+    picked = hashed_sample(picked, max_docs, "_id")
     joined = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("body")).join(F.broadcast(picked), "_id")
     return written(joined.select("body", F.col("y").cast("int").alias("y")), "labelled")
 
