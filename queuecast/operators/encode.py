@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queuecast import config as C
@@ -20,8 +20,6 @@ from queuecast.session import checkpoint_root
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def ordinal_dictionary(df: DataFrame, column: str, code_column: str) -> DataFrame:
     """Distinct values of ``column`` numbered from 0 in ascending code-point order."""
@@ -29,17 +27,13 @@ def ordinal_dictionary(df: DataFrame, column: str, code_column: str) -> DataFram
     ordered = df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)
     # Pin the ids: they depend on partition layout, so a recomputation must not reassign them.
     tagged = ordered.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
-    part = F.shiftright(F.col("_id"), _ROW_BITS)
-    sizes = sorted((r["p"], r["n"]) for r in tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, total = {}, 0
-    for p, n in sizes:
-        offsets[p] = total
-        total += n
-    offset = F.lit(0).cast("bigint")
-    for p, o in offsets.items():
-        offset = F.when(part == p, F.lit(o)).otherwise(offset)
+    tagged = tagged.withColumn("_part", F.shiftright(F.col("_id"), _ROW_BITS))
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each partition, whatever the number of names.
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     row_in_part = F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return tagged.select(column, (offset + row_in_part).cast("int").alias(code_column))
+    return tagged.join(F.broadcast(offsets), "_part").select(column, (F.col("_offset") + row_in_part).cast("int").alias(code_column))
 
 
 @dataclass
@@ -56,16 +50,13 @@ class EntityDictionary:
         table = ordinal_dictionary(readings, entity, code)
         return cls(table, table.count(), entity, code)
 
-    def _lookup(self) -> DataFrame:
-        return F.broadcast(self.table) if self.size <= BROADCAST_MAX_ROWS else self.table
-
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the code of each row's name; rows with unknown names are dropped (see ``unknown``)."""
-        return df.join(self._lookup(), self.entity, "inner")
+        return df.join(self.table, self.entity, "inner")
 
     def unknown(self, df: DataFrame) -> DataFrame:
         """Rows whose name is not in the dictionary."""
-        return df.join(self._lookup(), self.entity, "left_anti")
+        return df.join(self.table, self.entity, "left_anti")
 
     def save(self, path: str) -> None:
         self.table.write.mode("overwrite").parquet(path)

@@ -130,7 +130,7 @@ def gradient_check(network: ReluNetwork, X: np.ndarray, y: np.ndarray, h: float
     """Largest gap between the analytic RMSE gradient and central finite differences."""
     from queuecast.models.mlp import _kernels
 
-    fold_sums, _, fold_weights, gradient, _, _, _ = _kernels()
+    fold_sums, _, fold_weights, gradient, *_ = _kernels()
     nf = X.shape[1]
     hidden = len(network.b)
     theta = network.flat()

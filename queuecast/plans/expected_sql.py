@@ -381,3 +381,13 @@ sfeat AS (
 SELECT SOURCE_FILE, LINE_NO, PARK_ID, ENTITY_DESCRIPTION_SHORT, DATETIME, entity_code,
   {_fill_features("unfilled")}
 FROM sfeat"""
+
+_LAGS = ", ".join(f"l{m}.CURRENT_WAIT_TIME AS wait_lag_{m}" for m in (15, 30, 60))
+_LAG_JOINS = "\n".join(
+    f"LEFT JOIN clean l{m} ON l{m}.PARK_ID = r.PARK_ID AND l{m}.ENTITY_DESCRIPTION_SHORT = r.ENTITY_DESCRIPTION_SHORT "
+    f"AND l{m}.DATETIME = r.DATETIME - INTERVAL {m} MINUTE"
+    for m in (15, 30, 60)
+)
+LAGGED_WAIT_FEATURES_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT r.PARK_ID, r.ENTITY_DESCRIPTION_SHORT, r.DATETIME, {_LAGS} FROM clean r
+{_LAG_JOINS}"""

@@ -19,13 +19,14 @@ from queuecast.operators.encode import EntityDictionary
 from queuecast.operators.folds import assign_folds
 from queuecast.operators.impute import MedianImputer
 from queuecast.operators.joins import join_weather
+from queuecast.operators.lags import extended_readings, lagged_waits
 from queuecast.operators.medians import approx_medians, exact_medians
 from queuecast.operators.panel import drop_sparse_columns, sort_panel
 from queuecast.operators.profile import column_null_ratios, duplicate_key_report, weather_match_report
 from queuecast.operators.scale import PopulationScaler
 from queuecast.plans import features as FE
 from queuecast.plans.tables import READINGS, WEATHER, clean_readings, clean_scoring, clean_weather, landed
-from queuecast.session import job_folder
+from queuecast.session import job_folder, output_folder
 from queuecast.sources.readings import write_clean_readings
 from queuecast.sources.scoring import parse_timestamps
 from queuecast.sources.weather import write_clean_weather
@@ -250,15 +251,19 @@ def approx_column_medians_job(spark, folder):
     return approx_medians(_unfilled(spark, folder), FE.MEDIAN_COLUMNS + [C.LABEL])
 
 
+def _labelled(readings: DataFrame) -> DataFrame:
+    """The readings that training rows come from."""
+    return readings.where(F.col(C.LABEL).isNotNull())
+
+
 def impute_show_times_job(spark, folder):
-    unfilled = _unfilled(spark, folder)
-    imputer = MedianImputer.fit(unfilled, list(C.SHOW_TIMES), zero_fill=[])
-    return imputer.transform(unfilled.select(*KEY, *C.SHOW_TIMES))
+    times = _labelled(clean_readings(spark, folder)).select(*KEY, *C.SHOW_TIMES)
+    return MedianImputer.fit(times, list(C.SHOW_TIMES), zero_fill=[]).transform(times)
 
 
 def impute_precipitation_job(spark, folder):
-    unfilled = _unfilled(spark, folder)
-    return MedianImputer({}, {}, list(C.ZERO_FILL)).transform(unfilled.select(*KEY, *C.ZERO_FILL))
+    joined = join_weather(_labelled(clean_readings(spark, folder)), clean_weather(spark, folder).clean)
+    return MedianImputer({}, {}, list(C.ZERO_FILL)).transform(joined.select(*KEY, *C.ZERO_FILL))
 
 
 def impute_all_numeric_job(spark, folder):
@@ -295,8 +300,41 @@ def assemble_feature_vector_job(spark, folder):
 
 
 def kfold_assign_job(spark, folder):
-    feats = training_features(spark, folder).features
-    return assign_folds(feats.select(*KEY)).select(*KEY, "fold")
+    return assign_folds(_labelled(clean_readings(spark, folder)).select(*KEY)).select(*KEY, "fold")
+
+
+def lagged_wait_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Momentum features: each attraction's posted wait 15, 30 and 60 minutes before every reading."""
+    return lagged_waits(clean_readings(spark, folder))
+
+
+def feature_drift_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact medians of every feature over the training rows and over the scoring rows, before any fill."""
+    readings, weather = clean_readings(spark, folder), clean_weather(spark, folder).clean
+    dictionary = EntityDictionary.fit(readings)
+    scoring = clean_scoring(spark, folder)
+    sides = {
+        "train": FE.unfilled_training_features(readings, weather, dictionary),
+        "scoring": dictionary.transform(drop_sparse_columns(FE.derive_features(scoring.valid, weather))).select(*FE.MEDIAN_COLUMNS),
+    }
+    medians = {}
+    for side, rows in sides.items():
+        kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        medians[side] = exact_medians(kept, FE.MEDIAN_COLUMNS).select(
+            "column_name", F.col("n").alias(f"{side}_n"), F.col("median").alias(f"{side}_median"))
+        kept.unpersist()
+    scoring.release()
+    return medians["train"].join(medians["scoring"], "column_name")
+
+
+def extend_training_readings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean readings extended by past scoring readings, labelled with the wait two hours later."""
+    out = job_folder(spark, "extended_readings")
+    scoring = clean_scoring(spark, folder)
+    scoring.quarantine.write.parquet(f"{out}/quarantine")
+    extended_readings(clean_readings(spark, folder), scoring.valid).write.parquet(f"{out}/table")
+    scoring.release()
+    return spark.read.parquet(f"{out}/table")
 
 
 # ---------------------------------------------------------------- trees and forecasts
@@ -321,7 +359,7 @@ def forecast_gbt_job(spark: SparkSession, folder: str) -> DataFrame:
     from queuecast.plans.forecast import score_folder, submission_rows
     from queuecast.sources.submission import write_submission
 
-    out = job_folder(spark, "forecast_gbt")
+    out = output_folder(spark, "forecast_gbt", folder)
     forecast, _ = _tree(spark, folder)
     pred, quarantine = score_folder(spark, folder, forecast)
     pred.write.mode("overwrite").parquet(f"{out}/predictions")
@@ -335,11 +373,8 @@ def write_submission_job(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast rows written as a header CSV (overwriting), returned as the text read back."""
     from queuecast.sources.submission import read_submission_text, write_submission
 
-    out = job_folder(spark, "submission")
-    rows = forecast_gbt_job(spark, folder)
-    write_submission(rows, f"{out}/submission")
-    # A rerun replaces the earlier submission rather than adding to it.
-    write_submission(rows, f"{out}/submission")
+    out = output_folder(spark, "submission", folder)
+    write_submission(forecast_gbt_job(spark, folder), f"{out}/submission")
     return read_submission_text(spark, f"{out}/submission")
 
 
@@ -471,5 +506,5 @@ def upsert_daily_predictions_job(spark: SparkSession, folder: str) -> DataFrame:
     from queuecast.plans.merge import merge_files_in_order
 
     forecast, _ = _tree(spark, folder)
-    root = job_folder(spark, "daily_predictions")
+    root = output_folder(spark, "daily_predictions", folder)
     return merge_files_in_order(spark, landed_scoring(spark, folder), root, forecast, clean_weather(spark, folder).clean)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -54,6 +55,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def output_folder(spark: SparkSession, name: str, folder: str) -> str:
+    """The one place of job ``name``'s output for the input ``folder``; a rerun finds and replaces it."""
+    return f"{checkpoint_root(spark)}/outputs/{name}-{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

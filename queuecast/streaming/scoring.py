@@ -25,10 +25,17 @@ KEY = [C.SITE, C.ENTITY, C.TIME]
 
 
 def score_cross_sections(spark: SparkSession, lines_log: str, upto: int, touched: DataFrame, dates: list,
-                         forecast: TreeForecast, weather: DataFrame) -> DataFrame:
-    """Predictions for every reading of the touched cross-sections, from the lines received up to ``upto``."""
+                         forecast: TreeForecast, weather: DataFrame, latest: bool = False) -> DataFrame:
+    """Predictions for every reading of the touched cross-sections, from the lines received up to ``upto``.
+
+    A re-sent reading key counts by its first file and line, or by the
+    ``latest`` batch that holds it.
+    """
     log = CL.read_batches(spark, lines_log, upto=upto, dates=dates)
-    lines = log.drop(CL.BATCH, CL.DATE).join(touched, [C.SITE, C.TIME], "left_semi")
+    received = log.join(touched, [C.SITE, C.TIME], "left_semi")
+    if latest:
+        return forecast.score(CL.latest_per_key(received, KEY), weather)[0]
+    lines = received.drop(CL.BATCH, CL.DATE)
     measures = [c for c in lines.columns if c not in (SOURCE_FILE, LINE_NO, *KEY)]
     first = lines.groupBy(*KEY).agg(F.min(F.struct(SOURCE_FILE, LINE_NO, *measures)).alias("_f"))
     current = first.select(F.col(f"_f.{SOURCE_FILE}").alias(SOURCE_FILE), F.col(f"_f.{LINE_NO}").alias(LINE_NO), *KEY,
@@ -74,6 +81,7 @@ class ScoringStream:
             pred = score_cross_sections(spark, self.lines_log, batch_id, touched, dates, self.forecast, self.weather)
             CL.write_batch(pred, self.predictions_log, batch_id)
         valid.unpersist()
+        parsed.release()
 
     def start(self, trigger: dict | None = None):
         stream = (self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_batch)

@@ -74,6 +74,13 @@ def test_population_scaler(spark):
     assert xs.mean() == pytest.approx(0.0, abs=1e-12) and xs.std() == pytest.approx(1.0)
 
 
+def test_constant_column_scales_to_zero_despite_rounding(spark):
+    df = spark.range(0, 5000, 1, 8).select(F.lit(0.1).alias("k"), F.col("id").cast("double").alias("x"))
+    scaler = PopulationScaler.fit(df, ["k", "x"])
+    assert scaler.stds[0] == 0.0
+    assert scaler.transform(df).where("k <> 0").count() == 0
+
+
 def test_folds_reproducible_and_partition_free(spark):
     from datetime import datetime, timedelta
 

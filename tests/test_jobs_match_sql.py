@@ -33,6 +33,7 @@ CASES = [
     ("build_training_features_job", "BUILD_TRAINING_FEATURES_SQL"),
     ("build_features_reference_mode_job", "BUILD_FEATURES_REFERENCE_MODE_SQL"),
     ("build_scoring_features_job", "BUILD_SCORING_FEATURES_SQL"),
+    ("lagged_wait_features_job", "LAGGED_WAIT_FEATURES_SQL"),
     ("naive_baseline_rmse_job", "NAIVE_BASELINE_RMSE_SQL"),
 ]
 
