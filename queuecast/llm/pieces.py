@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +29,15 @@ STRETCH = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 NORMAL, UNKNOWN, BYTE, MERGES = 1, 2, 6, 2
 
 
-class PieceTransducer:
-    """Compiled pieces, byte fallback and normaliser of one merge model file."""
+class PieceTransducer(dict):
+    """Compiled pieces, byte fallback and normaliser of one merge model file.
 
-    def __init__(self, path: str, bound: int = 400_000):
+    As a dictionary it maps a stretch of text to its ids, as little-endian
+    32-bit numbers; stretches are filled in on first use and dropped at a bound.
+    """
+
+    def __init__(self, path: str, bound: int = 1_000_000):
+        super().__init__()
         proto = sentencepiece_model_pb2.ModelProto()
         with open(path, "rb") as f:
             proto.ParseFromString(f.read())
@@ -39,78 +46,90 @@ class PieceTransducer:
             raise ValueError(f"{path}: only merge models that keep characters and blanks as they are can be compiled")
         self.prefix = MARK if rules.add_dummy_prefix else ""
         self.names = [p.piece for p in proto.pieces]
-        self.rank = {p.piece: (-p.score, i) for i, p in enumerate(proto.pieces) if p.type == NORMAL}
+        self.cost = {p.piece: -p.score for p in proto.pieces if p.type == NORMAL}
+        if any(MARK in p.lstrip(MARK) for p in self.cost):
+            raise ValueError(f"{path}: a piece reaches over the end of a word")
+        # Reading on is worthwhile while the text begins some piece; -1 marks a beginning that is no piece itself.
+        self.arcs = {p[:n]: -1 for p in self.cost for n in range(1, len(p))}
+        self.arcs |= {p.piece: i for i, p in enumerate(proto.pieces) if p.type == NORMAL}
         self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
-        self.bytes = {i: b for b, i in self.byte_ids.items()}
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == UNKNOWN)
-        self.longest = max(map(len, self.rank))
-        if any(MARK in p.lstrip(MARK) for p in self.rank):
-            raise ValueError(f"{path}: a piece reaches over the end of a word")
-        self.open: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        spelled = {i: bytes([b]) for b, i in self.byte_ids.items()}
+        texts = [spelled.get(i, name.encode()) for i, name in enumerate(self.names)]
+        self.sizes = np.array([len(t) for t in texts])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.letters = np.frombuffer(b"".join(texts), np.uint8)
+        self.open: dict[int, bool] = {}
         self.bound = bound
 
     def _merged(self, text: str) -> list[str]:
         """Merge neighbours by rank, leftmost first, until no joint piece is left."""
         parts = list(text)
         while True:
-            best = min(((self.rank[a + b][0], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.rank), default=None)
+            best = min(((self.cost[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.cost), default=None)
             if best is None:
                 return parts
             parts[best[1] : best[1] + 2] = [parts[best[1]] + parts[best[1] + 1]]
 
-    def _follows(self, last: str, piece: str) -> bool:
-        """Whether the arc from ``last`` to ``piece`` is open; an empty ``last`` is the start or a spelled character."""
-        found = self.open.get((last, piece))
-        if found is None:
-            if len(self.open) >= self.bound:
-                self.open.clear()
-            found = self.open[last, piece] = self._merged(last + piece) == ([last, piece] if last else [piece])
+    def _follows(self, last: int, piece: int) -> bool:
+        """Whether the arc from ``last`` to ``piece`` is open; a negative ``last`` is the start or a spelled character."""
+        pair = [self.names[i] for i in (last, piece) if i >= 0]
+        if len(self.open) >= self.bound:
+            self.open.clear()
+        found = self.open[last << 32 | piece] = self._merged("".join(pair)) == pair
         return found
 
     def _shortest_path(self, text: str) -> list[int]:
-        last, came = [""], [0]
-        for end in range(1, len(text) + 1):
-            for begin in range(max(0, end - self.longest), end):
-                piece = text[begin:end]
-                if piece in self.rank and self._follows(last[begin], piece):
+        """Ids along the only path of finite cost, found by extending the state of each position in turn."""
+        n, arc, known = len(text), self.arcs.get, self.open.get
+        last, came = [-1] * (n + 1), [0] * (n + 1)
+        waiting = list(range(1, n + 1))
+        for begin in range(n):
+            before, reached = last[begin] << 32, False
+            for end in waiting:
+                piece = arc(text[begin:end])
+                if piece is None:
                     break
-            else:
-                piece, begin = "", end - 1
-            last.append(piece)
-            came.append(begin)
-        ids, end = [], len(text)
+                if piece >= 0:
+                    fits = known(before | piece)
+                    if self._follows(last[begin], piece) if fits is None else fits:
+                        last[end], came[end], reached = piece, begin, True
+                        waiting[waiting.index(end)] = 0
+            if waiting and waiting[0] == begin + 1:
+                # No piece ends behind this character, so it is spelled.
+                came[begin + 1], waiting[0], reached = begin, 0, True
+            if reached:
+                waiting = [end for end in waiting if end]
+        ids, end = [], n
         while end:
-            begin = came[end]
-            if last[end]:
-                ids.append(self.rank[last[end]][1])
-            else:
-                ids += [self.byte_ids.get(b, self.unknown) for b in reversed(text[begin:end].encode())]
+            piece, begin = last[end], came[end]
+            ids += [piece] if piece >= 0 else [self.byte_ids.get(b, self.unknown) for b in reversed(text[begin:end].encode())]
             end = begin
         return ids[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        if not text:
-            return []
-        ids: list[int] = []
-        for stretch in STRETCH.findall(self.prefix + text.replace(" ", MARK)):
-            found = self.known.get(stretch)
-            if found is None:
-                found = self._shortest_path(stretch)
-                if len(stretch) <= 40:
-                    if len(self.known) >= self.bound:
-                        self.known.clear()
-                    self.known[stretch] = found
-            ids += found
+    def __missing__(self, stretch: str) -> bytes:
+        ids = array("i", self._shortest_path(stretch)).tobytes()
+        if len(stretch) <= 40:
+            if len(self) >= self.bound:
+                self.clear()
+            self[stretch] = ids
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids; bytes that form no character become replacement characters."""
-        names, spelled = self.names, self.bytes
-        if spelled.keys().isdisjoint(ids):
-            text = "".join(map(names.__getitem__, ids))
+    def encode(self, text: str) -> bytes:
+        """Ids of the text as little-endian 32-bit numbers."""
+        if not text:
+            return b""
+        if "  " in text or MARK in text or text[0] == " " or not self.prefix:
+            stretches = STRETCH.findall(self.prefix + text.replace(" ", MARK))
         else:
-            text = b"".join(bytes([spelled[i]]) if i in spelled else names[i].encode() for i in ids).decode(errors="replace")
+            stretches = map(MARK.__add__, text.split(" "))
+        return b"".join(map(self.__getitem__, stretches))
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of the ids; bytes that form no character become replacement characters."""
+        sizes = self.sizes[ids]
+        shift = self.starts[ids] - (np.cumsum(sizes) - sizes)
+        text = self.letters[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes().decode(errors="replace")
         return text.removeprefix(self.prefix).replace(MARK, " ")
 
 
@@ -140,12 +159,12 @@ def piece_ids(docs: DataFrame, model_file: str, id_col: str = DOC_ID, text_col:
             for at in range(0, b.num_rows, 500):
                 some = b.slice(at, 500)
                 texts = some.column(1).to_pylist()
-                ids = [fst.encode(t) for t in texts]
+                ids = [np.frombuffer(fst.encode(t), "<i4") for t in texts]
                 same = [fst.decode(i) == t for i, t in zip(ids, texts)]
-                yield pa.RecordBatch.from_arrays(
-                    [some.column(0), pa.array(map(len, ids), pa.int64()), pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())],
-                    names=["id", "n_tokens", "ids", "round_trip"],
-                )
+                sizes = np.array([len(i) for i in ids])
+                ends = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
+                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sizes), lists, pa.array(same)], names=["id", "n_tokens", "ids", "round_trip"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("body"))
     kind = rows.schema["id"].dataType.simpleString()

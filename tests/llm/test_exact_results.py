@@ -146,8 +146,9 @@ def test_pieces_equal_the_library(texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library, own = sentencepiece.SentencePieceProcessor(model_file=path), pieces.PieceTransducer(path)
     for text in [*texts, *SPLIT_TEXTS, "unbelievably reconsidered misunderstandings"]:
-        assert own.encode(text) == library.encode(text)
-        assert own.decode(own.encode(text)) == text
+        ids = np.frombuffer(own.encode(text), "<i4")
+        assert ids.tolist() == library.encode(text)
+        assert own.decode(ids) == text
 
 
 def test_unigram_scores_and_counts(docs, texts):
