@@ -58,26 +58,28 @@ def derive_features(readings: DataFrame, weather: DataFrame, cols: C.PanelColumn
     return add_peer_features(add_calendar_features(joined, cols.time), cols)
 
 
-def feature_projection(df: DataFrame, extra_front: list[str] = (), label: bool = True) -> DataFrame:
-    cols = list(extra_front) + KEY + list(C.FEATURES) + ([C.LABEL] if label else [])
+def feature_projection(df: DataFrame, extra_front: list[str] = (), label: bool = True, further: tuple[str, ...] = ()) -> DataFrame:
+    cols = list(extra_front) + KEY + list(C.FEATURES) + list(further) + ([C.LABEL] if label else [])
     return df.select(*cols)
 
 
-def unfilled_training_features(readings: DataFrame, weather: DataFrame, dictionary: EntityDictionary) -> DataFrame:
+def unfilled_training_features(readings: DataFrame, weather: DataFrame, dictionary: EntityDictionary,
+                               further: tuple[str, ...] = ()) -> DataFrame:
     """Labelled readings with every feature, before any fill."""
     derived = drop_sparse_columns(derive_features(readings, weather))
     coded = dictionary.transform(derived)
-    return feature_projection(coded.filter(F.col(C.LABEL).isNotNull()))
+    return feature_projection(coded.filter(F.col(C.LABEL).isNotNull()), further=further)
 
 
-def fit_feature_state(unfilled: DataFrame, dictionary: EntityDictionary, exact: bool = True) -> FeatureState:
-    imputer = MedianImputer.fit(unfilled, MEDIAN_COLUMNS + [C.LABEL], exact=exact)
+def fit_feature_state(unfilled: DataFrame, dictionary: EntityDictionary, exact: bool = True,
+                      further: tuple[str, ...] = ()) -> FeatureState:
+    imputer = MedianImputer.fit(unfilled, [*MEDIAN_COLUMNS, *further, C.LABEL], exact=exact)
     return FeatureState(imputer, dictionary)
 
 
-def fill_features(df: DataFrame, state: FeatureState, include_label: bool = False) -> DataFrame:
-    """Apply the fitted fills to the 39 features (and the label when asked)."""
-    columns = list(C.FEATURES) + ([C.LABEL] if include_label else [])
+def fill_features(df: DataFrame, state: FeatureState, include_label: bool = False, further: tuple[str, ...] = ()) -> DataFrame:
+    """Apply the fitted fills to the 39 features, to ``further`` ones, and to the label when asked."""
+    columns = [*C.FEATURES, *further, *([C.LABEL] if include_label else [])]
     return state.imputer.transform(df, columns)
 
 
@@ -93,8 +95,8 @@ class TrainingFeatures:
 
 
 def build_training_features(readings: DataFrame, weather: DataFrame, exact_medians: bool = True,
-                            dictionary: EntityDictionary | None = None) -> TrainingFeatures:
-    """Training feature rows (key, 39 features, label) and the fitted state.
+                            dictionary: EntityDictionary | None = None, further: tuple[str, ...] = ()) -> TrainingFeatures:
+    """Training feature rows (key, 39 features, ``further`` numeric columns of the inputs, label) and the fitted state.
 
     ``readings`` are clean readings (``ingest_wait_readings``) and ``weather``
     passing weather slots (``ingest_weather``).  The dictionary is fitted on
@@ -102,9 +104,9 @@ def build_training_features(readings: DataFrame, weather: DataFrame, exact_media
     """
     dictionary = dictionary or EntityDictionary.fit(readings)
     # The median fit reads these rows a few times; keep them rather than recompute the windows.
-    unfilled = unfilled_training_features(readings, weather, dictionary).persist(StorageLevel.MEMORY_AND_DISK)
-    state = fit_feature_state(unfilled, dictionary, exact=exact_medians)
-    return TrainingFeatures(fill_features(unfilled, state), unfilled, state)
+    unfilled = unfilled_training_features(readings, weather, dictionary, further).persist(StorageLevel.MEMORY_AND_DISK)
+    state = fit_feature_state(unfilled, dictionary, exact=exact_medians, further=further)
+    return TrainingFeatures(fill_features(unfilled, state, further=further), unfilled, state)
 
 
 @dataclass
