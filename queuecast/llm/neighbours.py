@@ -181,9 +181,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 5, shard_rows
                     shard.vectors.extend(values)
                     shard.ids.extend(rows.column(3).to_pylist())
 
-    # A set number of partitions: shards are small in bytes but long to search, so they must not be merged into few tasks.
+    # Shards are small in bytes but long to search, so they are dealt to the tasks in turn, neither hashed nor merged.
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    together = dealt.unionByName(asked).repartition(tasks, "shard").sortWithinPartitions("shard", "asks")
+    turn = F.expr(f"(shard.part + shard.size) % {tasks}").cast("int")
+    together = dealt.unionByName(asked).repartitionById(tasks, turn).sortWithinPartitions("shard", "asks")
     found = together.mapInArrow(run, "query_id long, id long, score double").dropDuplicates(["query_id", "id"])
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
