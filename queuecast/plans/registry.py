@@ -46,6 +46,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if the folder is missing."""
+    p, fs = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def mark_complete(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([("ok",)], "s string").coalesce(1).write.mode("overwrite").text(f"{path}/{MARKER}")
 
