@@ -2,10 +2,10 @@
 
 A document fails a rule when one of its measures exceeds a cutoff.  A cutoff
 is used only if labelled good documents show, by an exact binomial test, that
-it rejects at most an agreed share of good documents in its stratum.  The
-error level is divided by the number of tests made, so all certified cutoffs
-hold together with the stated confidence.  Everything is built from DataFrame
-functions.
+the rules of its stratum reject at most an agreed share of good documents.
+Cutoffs are tested in a fixed order, each including those before it, up to the
+first failure; that takes one error level however many cutoffs there are.
+Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ RULES = {
     "repeats": "n_repeat_words / greatest(n_words, 1)",
 }
 CUTOFFS = (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7)
+#: Order in which the rules are tested together, from the mildest cutoff: prose holds hardly any symbols, so these come first.
+STEPS = sorted(((rule, cutoff) for rule in RULES for cutoff in CUTOFFS), key=lambda s: (s[0] != "symbols", -s[1]))
 #: Documents of different length repeat and shout at different rates, so each length class has its own cutoffs.
 STRATUM = "case when n_words < 100 then 'short' when n_words < 1000 then 'medium' else 'long' end"
 
@@ -130,30 +132,46 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, false_rejection: f
     ``labels`` holds (id, quality 0 or 1); other values are ignored and
     repeated ids count once, as bad if any row says so.  ``false_rejection`` is
     the largest share of good documents that all rules of a stratum together
-    may reject, split evenly between the rules.  ``error`` is the chance that
-    any certified cutoff breaks its bound, split between all tests.  Of the
-    certified cutoffs, each stratum and rule keeps the one that rejects most
-    bad documents net of good ones; on a tie the most lenient.  With few or no
-    labels nothing can be certified and the result is empty.
+    may reject.  It is proven in two ways: jointly, for everything that the
+    cutoffs up to a step of ``STEPS`` reject, which about 120 good documents
+    can show; and singly, with an even part of the share for each rule, which
+    needs more of them but lets no rule stand in another's way.  Each stratum
+    uses the way that rejects more bad documents net of good ones.  ``error``
+    is the chance that any certified cutoff breaks its bound, split between
+    strata and ways.  Of the certified cutoffs, each stratum and rule keeps the
+    one that rejects most bad documents net of good ones; on a tie the most
+    lenient.  With few or no labels nothing can be certified and the result is
+    empty.
     """
     marks = labels.where("quality in (0, 1)").groupBy(F.col(id_col).alias("_id")).agg(F.min("quality").alias("good"))
     passed = measured.where(~base_failed()).select(F.col(id_col).alias("_id"), MEASURES)
-    tests = F.explode(F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), (_of(share) > cutoff).alias("over"))
-        for rule, share in RULES.items() for cutoff in CUTOFFS
-    ])).alias("test")
-    counts = passed.join(marks, "_id").select(_of(STRATUM).alias("stratum"), "good", tests).groupBy(
+    tests = F.array(*[
+        F.struct(F.lit(i).alias("step"), F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"),
+                 (_of(RULES[rule]) > cutoff).alias("over"))
+        for i, (rule, cutoff) in enumerate(STEPS)
+    ])
+    first = F.get(F.filter("tests", lambda t: t["over"]), F.lit(0))["step"]
+    tested = passed.join(marks, "_id").select(_of(STRATUM).alias("stratum"), "good", tests.alias("tests"))
+    counts = tested.select("stratum", "good", first.alias("first"), F.explode("tests").alias("test")).groupBy(
         "stratum", "test.rule", "test.cutoff"
     ).agg(
         F.sum("good").alias("n"),
         F.sum(F.when(F.col("test.over"), F.col("good")).otherwise(0)).alias("k"),
+        F.sum(F.when(F.col("first") <= F.col("test.step"), F.col("good")).otherwise(0)).alias("k_so_far"),
         F.sum(F.when(F.col("test.over"), 1 - F.col("good")).otherwise(0)).alias("caught"),
     )
-    n_tests = 3 * len(RULES) * len(CUTOFFS)
-    chance = binomial_tail(F.col("k"), F.col("n"), false_rejection / len(RULES))
-    sound = counts.where("n > 0 and caught > k").where(chance <= error / n_tests)
-    best = F.max(F.struct((F.col("caught") - F.col("k")).alias("net"), F.col("cutoff").alias("cutoff")))
-    return sound.groupBy("stratum", "rule").agg(best["cutoff"].alias("cutoff"))
+    # Later steps and stricter cutoffs reject no fewer documents, so all that pass stand before the first failure.
+    level = error / (3 * 2)
+    jointly = binomial_tail(F.col("k_so_far"), F.col("n"), false_rejection) <= level
+    singly = binomial_tail(F.col("k"), F.col("n"), false_rejection / len(RULES)) <= level / len(RULES)
+    ways = F.explode(F.array(F.when(jointly, "jointly"), F.when(singly, "singly"))).alias("way")
+    sound = counts.where("n > 0 and caught > k").select("*", ways).where("way is not null")
+    best = F.max(F.struct((F.col("caught") - F.col("k")).alias("net"), F.col("cutoff").alias("cutoff"))).alias("best")
+    sets = sound.groupBy("stratum", "way", "rule").agg(best).groupBy("stratum", "way").agg(
+        F.sum("best.net").alias("net"), F.collect_list(F.struct("rule", "best.cutoff")).alias("cutoffs")
+    )
+    chosen = sets.groupBy("stratum").agg(F.max_by("cutoffs", F.struct("net", "way")).alias("cutoffs"))
+    return chosen.select("stratum", F.inline("cutoffs"))
 
 
 def with_measures(docs: DataFrame, text_col: str = TEXT) -> DataFrame:

@@ -116,7 +116,7 @@ def test_binomial_tail_is_exact(spark):
 
 def test_cutoffs_need_enough_labels(spark):
     clean, shouting = "plain words make up this calm text about nothing much at all ", "LOUD WORDS IN CAPITALS ALL OVER THE PLACE NOW OK GO"
-    for good, expected in ((60, 0), (3000, 1)):
+    for good, expected in ((60, 0), (150, 1), (3000, 1)):
         rows = [(i, f"{clean}{i}") for i in range(good)] + [(good + i, f"{shouting} {i}") for i in range(40)]
         docs = spark.createDataFrame(rows, "doc_id long, text string")
         labels = docs.select("doc_id", (F.col("doc_id") < good).cast("int").alias("quality"))
