@@ -2,9 +2,10 @@
 
 A gear rolling hash reads each text and cuts it where the hash of the last 16
 bytes has a set pattern, so the same passage is cut alike wherever it stands
-and an insertion moves only the chunks it touches.  Chunks are compared by
-digest.  Of each shared chunk one document keeps its copy; in the others,
-unbroken runs of shared chunks are removed once they are long enough.
+and an insertion moves only the chunks it touches.  Single chunks are short and
+recur by chance, so texts are compared by passages: as many chunks in a row as
+hold a set number of words.  Of each shared passage one document keeps its
+copy; the others lose it.
 """
 
 from __future__ import annotations
@@ -60,33 +61,43 @@ def chunk_ends(data: np.ndarray, word_share: int = 4, letter_share: int = 64, lo
     return ends
 
 
-def chunk_digests(text: bytes, ends: np.ndarray) -> np.ndarray:
-    cuts = [0, *ends.tolist()]
-    digests = map(xxhash.xxh64_intdigest, map(text.__getitem__, map(slice, cuts[:-1], cuts[1:])))
-    return np.fromiter(digests, np.uint64, len(ends)).view(np.int64)
+def passages(data: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end offsets of the shortest runs of chunks that hold ``min_words`` words, one from each chunk on."""
+    ends = chunk_ends(data)
+    starts = np.r_[0, ends][:-1]
+    begins = ~SPACE[data]
+    begins[1:] &= SPACE[data[:-1]]
+    words = np.r_[0, np.cumsum(begins)]
+    last = np.searchsorted(words[ends], words[starts] + min_words)
+    whole = last < len(ends)
+    return starts[whole], ends[last[whole]]
+
+
+def passage_digests(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    digests = map(xxhash.xxh64_intdigest, map(text.__getitem__, map(slice, starts.tolist(), ends.tolist())))
+    return np.fromiter(digests, np.uint64, len(starts)).view(np.int64)
 
 
 def kept_text(text: bytes, shared: np.ndarray, min_words: int) -> tuple[bytes, int]:
-    """The text without its long runs of repeated chunks, and how many words went.
+    """The text without its repeated passages, and how many words went.
 
-    A chunk counts as repeated if its digest is in ``shared`` or stood earlier
-    in the same text.  A run goes if it holds at least ``min_words`` words.
+    A passage counts as repeated if its digest is in ``shared`` or stood
+    earlier in the same text.
     """
-    ends = chunk_ends(np.frombuffer(text, np.uint8))
-    digests = chunk_digests(text, ends)
+    starts, ends = passages(np.frombuffer(text, np.uint8), min_words)
+    digests = passage_digests(text, starts, ends)
     first = np.unique(digests, return_index=True)[1]
     repeated = np.ones(len(digests), bool)
     repeated[first] = np.isin(digests[first], shared)
     if not repeated.any():
         return text, 0
-    edges = np.flatnonzero(np.diff(np.r_[False, repeated, False]))
-    starts = np.r_[0, ends]
+    starts, ends = starts[repeated], ends[repeated]
+    # Both offsets rise, so passages that overlap or touch are neighbours and go as one piece.
+    apart = starts[1:] > ends[:-1]
     pieces, at, removed = [], 0, 0
-    for a, b in zip(starts[edges[::2]], starts[edges[1::2]]):
-        words = len(text[a:b].split())
-        if words >= min_words:
-            pieces.append(text[at:a])
-            at, removed = b, removed + words
+    for a, b in zip(starts[np.r_[True, apart]].tolist(), ends[np.r_[apart, True]].tolist()):
+        pieces.append(text[at:a])
+        at, removed = b, removed + len(text[a:b].split())
     return b"".join([*pieces, text[at:]]), removed
 
 
@@ -95,9 +106,9 @@ def without_shared_passages(docs: DataFrame, min_words: int = 20, text_col: str
     """All input rows, with repeated passages cut from the text and a count of the words removed.
 
     A passage is a run of chunks that together hold at least ``min_words``
-    words; chunk ends seldom fall on the passage's own ends, so a few words at
-    either end stay.  One document keeps each passage, the same one for all its
-    chunks.  Rows are told apart by id and text together: repeated rows are one
+    words and stand in the same order elsewhere; chunk ends seldom fall on the
+    passage's own ends, so a few words at either end stay.  One document keeps
+    each passage.  Rows are told apart by id and text together: repeated rows are one
     document and lose nothing to each other, and rows with a null id are
     treated like any other.  Null texts stay null, empty texts empty.  A column
     that is already named like ``removed_col`` is replaced.  An empty table
@@ -111,16 +122,16 @@ def without_shared_passages(docs: DataFrame, min_words: int = 20, text_col: str
             found, keys = [], []
             for k, text in zip(b.column(0).to_pylist(), b.column(1)):
                 text = text.as_py()
-                own = np.unique(chunk_digests(text, chunk_ends(np.frombuffer(text, np.uint8))))
+                own = np.unique(passage_digests(text, *passages(np.frombuffer(text, np.uint8), min_words)))
                 found.append(own)
                 keys.append(np.full(len(own), k, np.int64))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(found))], names=["_key", "digest"])
 
     texts = keyed.where(F.col(text_col).isNotNull()).select("_key", F.col(text_col).cast("binary").alias("body"))
-    chunks = texts.mapInArrow(digests, "_key long, digest long")
-    holders = chunks.groupBy("digest").agg(F.min("_key").alias("keeper"), F.max("_key").alias("other")).where("keeper < other")
-    shared = chunks.join(holders, "digest").where("_key <> keeper").groupBy("_key").agg(F.collect_set("digest").alias("_shared"))
+    held = texts.mapInArrow(digests, "_key long, digest long")
+    holders = held.groupBy("digest").agg(F.min("_key").alias("keeper"), F.max("_key").alias("other")).where("keeper < other")
+    shared = held.join(holders, "digest").where("_key <> keeper").groupBy("_key").agg(F.collect_set("digest").alias("_shared"))
 
     schema = T.StructType([*docs.drop(removed_col).schema.fields, T.StructField(removed_col, T.LongType())])
     text_at = docs.drop(removed_col).columns.index(text_col)

@@ -94,6 +94,17 @@ def test_shared_passage_stays_in_one_document(spark):
     assert all(got[i] == t for i, t in rows[10:])
 
 
+def test_text_of_common_phrases_stays_where_the_whole_occurs_once(spark):
+    rng = random.Random(9)
+    phrases = [random_text(rng, 8, 10**9) for _ in range(40)]
+    # Every phrase stands in many texts, but no two texts hold the same phrases in a row.
+    texts = [" ".join(rng.sample(phrases, 40)) for _ in range(12)]
+    runs = [{tuple(t.split()[i : i + 20]) for i in range(301)} for t in texts]
+    assert all(a.isdisjoint(b) for a, b in itertools.combinations(runs, 2))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in substrings.without_shared_passages(docs).collect()} == dict(enumerate(texts))
+
+
 def test_rule_measures_equal_a_plain_count(docs, texts, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     for r in quality_rules.judged_documents(docs, labels).collect():
