@@ -40,35 +40,56 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return h
 
 
-def chunk_ends(data: np.ndarray, word_share: int = 4, letter_share: int = 64, longest: int = 4096) -> np.ndarray:
+def unspaced_letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes begin a letter of a script without spaces: Chinese or Japanese; Thai, Lao, Burmese or Khmer."""
+    after = np.r_[data[1:], np.uint8(0)]
+    between = lambda x, low, high: (x >= low) & (x <= high)
+    east = between(data, 0xE3, 0xE9) | (data == 0xF0) & between(after, 0xA0, 0xB3)
+    south = (data == 0xE0) & between(after, 0xB8, 0xBB) | (data == 0xE1) & (between(after, 0x80, 0x82) | between(after, 0x9E, 0x9F))
+    return east, south
+
+
+def chunk_ends(data: np.ndarray, word_share: int = 4, unspaced_share: int = 8, letter_share: int = 64,
+               longest: int = 4096) -> np.ndarray:
     """End offsets of the chunks of a text.
 
-    One in ``word_share`` white-space bytes ends a chunk, chosen by the hash;
-    of the letters outside ASCII, one in ``letter_share`` begins one, for
-    scripts without spaces.  Longer stretches are cut every ``longest`` bytes.
+    One in ``word_share`` white-space bytes ends a chunk, chosen by the hash.
+    One in ``unspaced_share`` letters of scripts without spaces begins one, and
+    one in ``letter_share`` of the others outside ASCII.  Longer stretches are
+    cut about every ``longest`` bytes, between characters.
     """
     if not len(data):
         return np.empty(0, np.int64)
     h = gear_hashes(data)
     after_space = np.flatnonzero(SPACE[data] & (h < 65536 // word_share)) + 1
-    before_letter = np.flatnonzero(LEAD[data[1:]] & (h[:-1] < 65536 // letter_share)) + 1
+    east, south = unspaced_letters(data)
+    bound = np.where(east | south, 65536 // unspaced_share, 65536 // letter_share)[1:]
+    before_letter = np.flatnonzero(LEAD[data[1:]] & (h[:-1] < bound)) + 1
     ends = np.union1d(np.union1d(after_space, before_letter), [len(data)])
     gaps = np.diff(ends, prepend=0)
     if gaps.max() > longest:
         starts = ends - gaps
         inner = [np.arange(s + longest, e, longest) for s, e in zip(starts[gaps > longest], ends[gaps > longest])]
-        ends = np.union1d(ends, np.concatenate(inner))
+        inner = np.concatenate(inner)
+        for _ in range(3):
+            inner = inner - ((data[inner] & 0xC0) == 0x80)
+        ends = np.union1d(ends, inner)
     return ends
 
 
 def passages(data: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end offsets of the shortest runs of chunks that hold ``min_words`` words, one from each chunk on."""
+    """Start and end offsets of the shortest runs of chunks that hold ``min_words`` words, one from each chunk on.
+
+    In scripts without spaces, two Chinese or Japanese letters or four of the
+    others count as a further word.
+    """
     ends = chunk_ends(data)
     starts = np.r_[0, ends][:-1]
     begins = ~SPACE[data]
     begins[1:] &= SPACE[data[:-1]]
-    words = np.r_[0, np.cumsum(begins)]
-    last = np.searchsorted(words[ends], words[starts] + min_words)
+    east, south = unspaced_letters(data)
+    quarters = np.r_[0, np.cumsum(4 * begins + 2 * east + south)]
+    last = np.searchsorted(quarters[ends], quarters[starts] + 4 * min_words)
     whole = last < len(ends)
     return starts[whole], ends[last[whole]]
 

@@ -94,6 +94,18 @@ def test_shared_passage_stays_in_one_document(spark):
     assert all(got[i] == t for i, t in rows[10:])
 
 
+@pytest.mark.parametrize("first_letter", ["一", "ก"])
+def test_shared_passage_without_spaces_stays_in_one_document(spark, first_letter):
+    rng = random.Random(5)
+    # Made-up letter sequences, Chinese and Thai.
+    letters = lambda n: "".join(chr(ord(first_letter) + rng.randrange(40)) for _ in range(n))
+    passage = letters(400)
+    rows = [(i, letters(300) + passage + letters(300)) for i in range(4)] + [(4, letters(900))]
+    got = {r["doc_id"]: r["text"] for r in substrings.without_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(passage[150:250] in t for t in got.values()) == 1
+    assert all(t.startswith(rows[i][1][:300]) and t.endswith(rows[i][1][-300:]) for i, t in got.items())
+
+
 def test_text_of_common_phrases_stays_where_the_whole_occurs_once(spark):
     rng = random.Random(9)
     phrases = [random_text(rng, 8, 10**9) for _ in range(40)]
