@@ -163,7 +163,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, max
     prior = (n_toxic + 1) / (n_toxic + n_clean + 10)
     # Log likelihood ratio of the term's own toxic share against the common one; chance alone rarely reaches the bound.
     evidence = F.col("toxic") * F.log(share / prior) + F.col("clean") * F.log((1 - share) / (1 - prior))
-    leaning = seen.withColumn("evidence", evidence).where((share > 3 * prior) & (F.col("evidence") > min_evidence)).orderBy(
+    # Rates within each class, unlike the term's toxic share, do not depend on how many labelled documents are toxic.
+    leans = F.col("toxic") * float(n_clean) > 4 * F.col("clean") * float(n_toxic)
+    leaning = seen.withColumn("evidence", evidence).where(leans & (F.col("evidence") > min_evidence)).orderBy(
         F.desc("evidence"), "term"
     ).limit(max_voters).collect()
     rates = {w: (0.05, 0.0005) for w in INSULTS}

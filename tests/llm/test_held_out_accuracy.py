@@ -32,6 +32,13 @@ def test_toxicity(spark, folder):
     assert sum(p == y for p, y in pairs) >= 0.93 * len(pairs)
 
 
+def test_toxic_words_are_learned_from_balanced_labels(spark):
+    # Made-up documents; half of them hold a made-up insult.
+    rows = [(i, f"text number {i} about {'a grumblefink' if i % 2 else 'the weather'}", i % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert "grumblefink" in toxicity.fit_toxicity(docs.drop("toxic"), docs.drop("text")).voters
+
+
 def test_model_beats_unigrams(spark, folder):
     scored = language_model.document_likelihoods(spark, folder).where("held_out")
     base, model = scored.selectExpr("sum(base_score)", "sum(score)").first()
