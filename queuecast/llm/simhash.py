@@ -51,15 +51,15 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = DOC_ID, text_col: str = TEXT) -> DataFrame:
-    """(id, fp) of every row; ``fp`` holds the 64 bits as a signed long."""
+    """(id, text_key, fp) of every row: a hash of the text, and the 64 bits of its fingerprint as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            fps = np.fromiter((fingerprint(t.as_py(), shingle) for t in b.column(1)), np.uint64, b.num_rows)
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(fps.view(np.int64))], names=["id", "fp"])
+            fps = np.fromiter((fingerprint(t.as_py(), shingle) for t in b.column(2)), np.uint64, b.num_rows)
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(fps.view(np.int64))], names=["id", "text_key", "fp"])
 
-    rows = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("body"))
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, fp long")
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), text_bytes(text_col).alias("body"))
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, text_key long, fp long")
 
 
 class BKTree:
@@ -178,6 +178,19 @@ def near_fingerprints(distinct_fps: DataFrame, radius: int = 2, shard_rows: int
     return _search_shards(keyed.join(large, "shard", "left_anti").select("fp", "shard").unionByName(redealt), radius)
 
 
+def _grouped_rows(docs: DataFrame, shingle: int, radius: int, id_col: str, text_col: str) -> DataFrame:
+    """(id, text_key, fp, component_id) of every row; see ``near_duplicate_groups``."""
+    marked = written(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
+    values = marked.groupBy("fp").agg(F.min("id").alias("first_id"))
+    roots = connected_components(near_fingerprints(values.select("fp"), radius))
+    placed = values.join(roots, values["fp"] == roots["node"], "left").select(
+        "fp", "first_id", F.coalesce("root", "fp").alias("root")
+    )
+    names = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    by_value = placed.join(names, "root").select("fp", "component_id")
+    return marked.join(by_value, "fp")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 2,
                           id_col: str = DOC_ID, text_col: str = TEXT) -> DataFrame:
     """(id, fingerprint, component_id): every row with the smallest id of its near-duplicate group.
@@ -189,15 +202,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 2,
     id belong to their group but never name it, unless no member has an id.
     An empty table gives an empty result; other columns are ignored.
     """
-    marked = written(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    values = marked.groupBy("fp").agg(F.min("id").alias("first_id"))
-    roots = connected_components(near_fingerprints(values.select("fp"), radius))
-    placed = values.join(roots, values["fp"] == roots["node"], "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root")
-    )
-    names = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    by_value = placed.join(names, "root").select("fp", "component_id")
-    return marked.join(by_value, "fp").select(
+    return _grouped_rows(docs, shingle, radius, id_col, text_col).select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -209,9 +214,9 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 2,
     Rows that repeat both id and text are one document and stay once.  A row
     without an id cannot be named by a group, so it goes only as such a copy.
     """
-    groups = near_duplicate_groups(docs, shingle, radius, id_col, text_col)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti").dropDuplicates([id_col, text_col]).select(*docs.columns)
+    dropped = _grouped_rows(docs, shingle, radius, id_col, text_col).where("id <> component_id").select("id", "text_key")
+    same_row = (docs[id_col] == dropped["id"]) & (F.xxhash64(docs[text_col]) == dropped["text_key"])
+    return docs.join(dropped, same_row, "left_anti").dropDuplicates([id_col, text_col]).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

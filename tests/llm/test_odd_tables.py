@@ -83,6 +83,12 @@ def test_near_duplicates_keep_one_of_repeated_rows_and_blank_texts(docs):
     assert 2 in kept and 3 not in kept and 4 not in kept
 
 
+def test_a_near_duplicate_does_not_take_another_text_of_its_id_along(spark):
+    rows = [(1, WORDS), (2, WORDS), (2, "an entirely different text that no other document holds in any form")]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in kept) == [rows[0], rows[2]]
+
+
 def test_unusable_vectors_take_no_part(spark):
     nan = float("nan")
     rows = [(50, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 0.0]), (4, None), (5, [nan, 1.0]),
