@@ -195,15 +195,13 @@ def build_training_features_job(spark: SparkSession, folder: str) -> DataFrame:
     The fitted state (medians, dictionary) is registered for these inputs, so
     scoring jobs load it instead of refitting.
     """
-    from queuecast.plans.registry import fingerprint, mark_complete
-    from queuecast.session import checkpoint_root
+    from queuecast.plans.registry import saved_path
+    from queuecast.storage import publish
 
     out = job_folder(spark, "training_features")
     tf = training_features(spark, folder)
     tf.features.write.mode("overwrite").parquet(f"{out}/table")
-    state_path = f"{checkpoint_root(spark)}/models/features-{fingerprint(spark, _state_inputs(folder), 'exact')}"
-    tf.state.save(spark, state_path)
-    mark_complete(spark, state_path)
+    publish(spark, saved_path(spark, "features", _state_inputs(folder), "exact"), lambda aside: tf.state.save(spark, aside))
     tf.release()
     return spark.read.parquet(f"{out}/table")
 
@@ -438,9 +436,9 @@ def _cross_validation(spark, folder):
         tf.release()
         return cv
 
-    from queuecast.plans.forecast import _inputs
+    from queuecast.plans.forecast import training_inputs
 
-    cv, _ = fit_or_load(spark, "mlp-cv", _inputs(folder), repr(settings), fit=fit,
+    cv, _ = fit_or_load(spark, "mlp-cv", training_inputs(folder), repr(settings), fit=fit,
                         save=lambda m, p: m.save(spark, p), load=lambda p: CrossValidation.load(spark, p))
     return cv
 

@@ -1,29 +1,33 @@
-"""Fitted forecasts saved once per input and reused.
-
-Fitting 500 boosted trees is the slow step of every forecast job, and many
-jobs (scoring, reloading, merging, streaming) need the same fit.  The
-registry keys a saved fit by a fingerprint of its inputs (file sizes and
-modification times, read through the Hadoop file system so it works on any
-shared storage) and of its settings, under ``spark.checkpoint.dir``.  A
-completed fit carries a marker file; a missing marker means "fit again".
+"""Fitted state saved once for its inputs, settings and feature definitions, and reused.
+
+A saved fit is found by a fingerprint of what it came from: size and
+modification time of the input files, the settings, and the source text of the
+modules that define the features.  Changed data, settings or definitions
+therefore lead to a new fit.  Fits are published as whole folders, so when two
+processes fit the same thing, both go on with the one that was complete first.
 """
 
 from __future__ import annotations
 
 import hashlib
+import pkgutil
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 from queuecast.session import checkpoint_root
+from queuecast.storage import _fs, exists, publish
 
-MARKER = "_COMPLETE"
+#: Modules whose text decides what a feature means.
+DEFINITIONS = ("config", "functions/calendar", "functions/text", "sources/common", "sources/readings", "sources/weather", "operators/peers",
+               "operators/joins", "operators/encode", "operators/impute", "operators/medians", "operators/panel", "plans/features")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+@cache
+def definitions_version() -> str:
+    text = b"".join(pkgutil.get_data("queuecast", f"{name}.py") or b"" for name in DEFINITIONS)
+    return hashlib.sha1(text).hexdigest()
 
 
 def path_signature(spark: SparkSession, path: str) -> str:
@@ -37,33 +41,21 @@ def path_signature(spark: SparkSession, path: str) -> str:
 
 
 def fingerprint(spark: SparkSession, inputs: list[str], settings: str) -> str:
-    text = "|".join([path_signature(spark, p) for p in inputs] + [settings])
+    text = "|".join([path_signature(spark, p) for p in inputs] + [settings, definitions_version()])
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:20]
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
-
-
-def entries(spark: SparkSession, path: str) -> list[str]:
-    """Names in a folder; none if the folder is missing."""
-    p, fs = _fs(spark, path)
-    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
-
-
-def mark_complete(spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([("ok",)], "s string").coalesce(1).write.mode("overwrite").text(f"{path}/{MARKER}")
+def saved_path(spark: SparkSession, kind: str, inputs: list[str], settings: str) -> str:
+    return f"{checkpoint_root(spark)}/models/{kind}-{fingerprint(spark, inputs, settings)}"
 
 
 def fit_or_load(spark: SparkSession, kind: str, inputs: list[str], settings: str,
                 fit: Callable[[], object], save: Callable[[object, str], None],
                 load: Callable[[str], object]) -> tuple[object, str]:
-    """Load the saved fit for these inputs and settings, or fit, save and mark it."""
-    path = f"{checkpoint_root(spark)}/models/{kind}-{fingerprint(spark, inputs, settings)}"
-    if exists(spark, f"{path}/{MARKER}"):
+    """Load the saved fit for these inputs and settings, or fit and publish it."""
+    path = saved_path(spark, kind, inputs, settings)
+    if exists(spark, path):
         return load(path), path
     model = fit()
-    save(model, path)
-    mark_complete(spark, path)
-    return model, path
+    mine = publish(spark, path, lambda aside: save(model, aside))
+    return (model if mine else load(path)), path
