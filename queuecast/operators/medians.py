@@ -43,6 +43,19 @@ class _Column:
         return self.n // 2 + 1
 
 
+@dataclass
+class _Ranked(_Column):
+    """A column of which one given rank, counted from 1, is wanted instead of the middle."""
+
+    rank: int = 1
+
+    @property
+    def k1(self) -> int:
+        return self.rank
+
+    k2 = k1
+
+
 def _in_band(v, c: _Column):
     cond = v.isNotNull()
     if c.lo is not None:
@@ -113,6 +126,12 @@ def exact_medians(df: DataFrame, columns: list[str], accuracy: int = DEFAULT_ACC
     spark = df.sparkSession
     counts = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
     cols = [_Column(c, counts[f"n{i}"]) for i, c in enumerate(columns)]
+    medians = _values_at_ranks(df, cols, accuracy, max_band_rows, max_rounds)
+    rows = [(c.name, c.n, medians.get(c.name)) for c in cols]
+    return spark.createDataFrame(rows, "column_name string, n bigint, median double")
+
+
+def _values_at_ranks(df: DataFrame, cols: list[_Column], accuracy: int, max_band_rows: int, max_rounds: int) -> dict[str, float]:
     for c in cols:
         c.band = c.n
     live = [c for c in cols if c.n > 0]
@@ -123,9 +142,14 @@ def exact_medians(df: DataFrame, columns: list[str], accuracy: int = DEFAULT_ACC
     while rounds < max_rounds and any(wide(c) for c in live):
         _refine(df, [c for c in live if wide(c)], accuracy)
         rounds += 1
-    medians = _rank_bands(df, live) if live else {}
-    rows = [(c.name, c.n, medians.get(c.name)) for c in cols]
-    return spark.createDataFrame(rows, "column_name string, n bigint, median double")
+    return _rank_bands(df, live) if live else {}
+
+
+def smallest_value(df: DataFrame, column: str, n: int, rank: int, accuracy: int = DEFAULT_ACCURACY,
+                   max_band_rows: int = DEFAULT_MAX_BAND_ROWS, max_rounds: int = 8) -> float | None:
+    """The exact ``rank``-th smallest of the ``n`` non-null values of a column; none if there is no value."""
+    wanted = _Ranked(column, n, rank=rank)
+    return _values_at_ranks(df, [wanted], accuracy, max_band_rows, max_rounds).get(column)
 
 
 def approx_medians(df: DataFrame, columns: list[str], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
