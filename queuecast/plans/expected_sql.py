@@ -391,3 +391,20 @@ _LAG_JOINS = "\n".join(
 LAGGED_WAIT_FEATURES_SQL = f"""WITH {CLEAN_READINGS_CTE}
 SELECT r.PARK_ID, r.ENTITY_DESCRIPTION_SHORT, r.DATETIME, {_LAGS} FROM clean r
 {_LAG_JOINS}"""
+
+USUAL_WAIT_FEATURES_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT r.PARK_ID, r.ENTITY_DESCRIPTION_SHORT, r.DATETIME, avg(e.CURRENT_WAIT_TIME) AS usual_wait_in_2h, count(e.CURRENT_WAIT_TIME) AS n_waits
+FROM clean r LEFT JOIN clean e
+  ON e.PARK_ID = r.PARK_ID AND e.ENTITY_DESCRIPTION_SHORT = r.ENTITY_DESCRIPTION_SHORT
+  AND e.DATETIME::DATE < r.DATETIME::DATE
+  AND hour(e.DATETIME) = hour(r.DATETIME + INTERVAL 2 HOUR)
+  AND (isodow(e.DATETIME) >= 6) = (isodow(r.DATETIME + INTERVAL 2 HOUR) >= 6)
+GROUP BY ALL"""
+
+REPAIR_TRAINING_LABELS_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT r.PARK_ID, r.ENTITY_DESCRIPTION_SHORT, r.DATETIME, r.WAIT_TIME_IN_2H AS supplied_label, p.CURRENT_WAIT_TIME AS posted_wait,
+  coalesce(p.CURRENT_WAIT_TIME, r.WAIT_TIME_IN_2H) AS WAIT_TIME_IN_2H,
+  CASE WHEN p.CURRENT_WAIT_TIME IS NULL OR p.CURRENT_WAIT_TIME = r.WAIT_TIME_IN_2H THEN 'kept'
+    WHEN r.WAIT_TIME_IN_2H IS NULL THEN 'added' ELSE 'corrected' END AS status
+FROM clean r LEFT JOIN clean p
+  ON p.PARK_ID = r.PARK_ID AND p.ENTITY_DESCRIPTION_SHORT = r.ENTITY_DESCRIPTION_SHORT AND p.DATETIME = r.DATETIME + INTERVAL 2 HOUR"""

@@ -19,7 +19,7 @@ from queuecast.operators.encode import EntityDictionary
 from queuecast.operators.folds import assign_folds
 from queuecast.operators.impute import MedianImputer
 from queuecast.operators.joins import join_weather
-from queuecast.operators.lags import extended_readings, lagged_waits
+from queuecast.operators.lags import extended_readings, lagged_waits, repaired_labels, usual_waits
 from queuecast.operators.medians import approx_medians, exact_medians
 from queuecast.operators.panel import drop_sparse_columns, sort_panel
 from queuecast.operators.profile import column_null_ratios, duplicate_key_report, weather_match_report
@@ -306,6 +306,18 @@ def lagged_wait_features_job(spark: SparkSession, folder: str) -> DataFrame:
     return lagged_waits(clean_readings(spark, folder))
 
 
+def usual_wait_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The attraction's usual wait at the hour being forecast, learned from earlier days only."""
+    return usual_waits(clean_readings(spark, folder))
+
+
+def repair_training_labels_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean readings with labels taken from the waits really posted; return what changed for each reading."""
+    out = job_folder(spark, "repaired_readings")
+    repaired_labels(clean_readings(spark, folder)).write.parquet(f"{out}/table")
+    return spark.read.parquet(f"{out}/table").select(*KEY, "supplied_label", "posted_wait", C.LABEL, "status")
+
+
 def feature_drift_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Exact medians of every feature over the training rows and over the scoring rows, before any fill."""
     readings, weather = clean_readings(spark, folder), clean_weather(spark, folder).clean

@@ -34,6 +34,8 @@ CASES = [
     ("build_features_reference_mode_job", "BUILD_FEATURES_REFERENCE_MODE_SQL"),
     ("build_scoring_features_job", "BUILD_SCORING_FEATURES_SQL"),
     ("lagged_wait_features_job", "LAGGED_WAIT_FEATURES_SQL"),
+    ("usual_wait_features_job", "USUAL_WAIT_FEATURES_SQL"),
+    ("repair_training_labels_job", "REPAIR_TRAINING_LABELS_SQL"),
     ("naive_baseline_rmse_job", "NAIVE_BASELINE_RMSE_SQL"),
 ]
 
