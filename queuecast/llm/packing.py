@@ -21,6 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from queuecast.llm.tables import DOC_ID, TEXT, landed, written
 
@@ -28,6 +29,8 @@ from queuecast.llm.tables import DOC_ID, TEXT, landed, written
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space beside other white space, where words cannot be tokenised one by one.
 WIDE_SPACE = re.compile(r" (?:\s|\Z)")
+#: White space in a row that the fast encoder cannot split; it fails somewhat below a million characters.
+LONG_SPACE = re.compile(r"\s{100000}")
 
 
 def byte_letters() -> dict[str, int]:
@@ -40,23 +43,36 @@ def byte_letters() -> dict[str, int]:
 class WordIds(dict):
     """Word, with the space before it, to its ids as little-endian 32-bit numbers.
 
-    Ids are those of the ``tokenizers`` file at ``path``, special tokens read
-    as ordinary text.  Words are filled in on first use; the table is emptied
-    at a bound.
+    Ids are those of the ``tokenizers`` file at ``path``.  Words are filled in
+    on first use; the table is emptied at a bound.  Texts with special tokens,
+    with very long white space or with characters that the fast encoder splits
+    differently go through the ``tokenizers`` library itself.
     """
 
     def __init__(self, path: str, bound: int = 400_000):
         super().__init__()
         letters = byte_letters()
         with open(path, encoding="utf-8") as f:
-            vocabulary = json.load(f)["model"]["vocab"]
-        ranks = {bytes(letters[c] for c in t): i for t, i in vocabulary.items() if all(c in letters for c in t) and t != "<|endoftext|>"}
+            spec = json.load(f)
+        vocabulary, self.special = spec["model"]["vocab"], [t["content"] for t in spec["added_tokens"]]
+        self.library = Tokenizer.from_file(path)
+        self.alike: set[str] = set()
+        ranks = {bytes(letters[c] for c in t): i for t, i in vocabulary.items() if all(c in letters for c in t) and t not in self.special}
         self.bpe = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.bound = bound
 
     def encode(self, text: str) -> bytes:
         return np.array(self.bpe.encode_ordinary(text), "<u4").tobytes()
 
+    def _known(self, letters: set[str]) -> bool:
+        """Whether both encoders take these characters alike; each is tried once beside a letter, a digit, a sign and a space."""
+        for c in letters - self.alike:
+            trial = f"a{c}1{c}.{c} b"
+            if self.bpe.encode_ordinary(trial) != self.library.encode(trial, add_special_tokens=False).ids:
+                return False
+            self.alike.add(c)
+        return True
+
     def __missing__(self, word: str) -> bytes:
         ids = self.encode(word)
         if len(word) <= 40:
@@ -66,6 +82,9 @@ class WordIds(dict):
         return ids
 
     def of(self, text: str) -> bytes:
+        long = len(text) > 100_000 and LONG_SPACE.search(text)
+        if long or any(t in text for t in self.special) or not self._known(set(text)):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if not text or WIDE_SPACE.search(text):
             return self.encode(text)
         first, *rest = text.split(" ")
