@@ -2,10 +2,11 @@
 
 The transducer first writes blanks as visible marks.  It then reads a text
 piece by piece, its states being the piece read last, and spells characters
-without a piece as bytes.  For a merge vocabulary an arc from one piece to the
+without a piece as bytes.  In a weighted model an arc costs what its piece does,
+and the cheapest path wins.  For a merge vocabulary an arc from one piece to the
 next costs nothing if merging their joint text gives back just these two, and
-is closed otherwise.  Exactly one path of finite cost leads to every point of a
-text, so the cheapest path is found by keeping one state for each position.
+is closed otherwise.  Either way one state for each position is enough to find
+the cheapest path.
 """
 
 from __future__ import annotations
@@ -26,11 +27,13 @@ from queuecast.llm.tables import DOC_ID, TEXT, landed
 MARK = "▁"
 #: Marks and the word behind them; no piece reaches from a word into the next marks.
 STRETCH = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-NORMAL, UNKNOWN, BYTE, MERGES = 1, 2, 6, 2
+NORMAL, UNKNOWN, BYTE, WEIGHTS, MERGES = 1, 2, 6, 1, 2
+#: How much dearer than the rarest piece an unknown character is in a weighted model.
+UNKNOWN_PRICE = 10.0
 
 
 class PieceTransducer(dict):
-    """Compiled pieces, byte fallback and normaliser of one merge model file.
+    """Compiled pieces, byte fallback and blanks of one merge or weighted model file.
 
     As a dictionary it maps a stretch of text to its ids, as little-endian
     32-bit numbers; stretches are filled in on first use and dropped at a bound.
@@ -42,16 +45,21 @@ class PieceTransducer(dict):
         with open(path, "rb") as f:
             proto.ParseFromString(f.read())
         rules = proto.normalizer_spec
-        if proto.trainer_spec.model_type != MERGES or rules.precompiled_charsmap or rules.remove_extra_whitespaces:
-            raise ValueError(f"{path}: only merge models that keep characters and blanks as they are can be compiled")
+        kind = proto.trainer_spec.model_type
+        if kind not in (WEIGHTS, MERGES) or rules.precompiled_charsmap or rules.remove_extra_whitespaces:
+            raise ValueError(f"{path}: only merge and weighted models that keep characters and blanks as they are can be compiled")
+        self.weighted = kind == WEIGHTS
         self.prefix = MARK if rules.add_dummy_prefix else ""
         self.names = [p.piece for p in proto.pieces]
         self.cost = {p.piece: -p.score for p in proto.pieces if p.type == NORMAL}
-        if any(MARK in p.lstrip(MARK) for p in self.cost):
+        if not self.weighted and any(MARK in p.lstrip(MARK) for p in self.cost):
             raise ValueError(f"{path}: a piece reaches over the end of a word")
         # Reading on is worthwhile while the text begins some piece; -1 marks a beginning that is no piece itself.
         self.arcs = {p[:n]: -1 for p in self.cost for n in range(1, len(p))}
         self.arcs |= {p.piece: i for i, p in enumerate(proto.pieces) if p.type == NORMAL}
+        self.longest = max(map(len, self.cost), default=1)
+        self.price = [-p.score for p in proto.pieces]
+        self.spelling = max(self.cost.values(), default=0.0) + UNKNOWN_PRICE
         self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == UNKNOWN)
         spelled = {i: bytes([b]) for b, i in self.byte_ids.items()}
@@ -80,31 +88,49 @@ class PieceTransducer(dict):
         return found
 
     def _shortest_path(self, text: str) -> list[int]:
-        """Ids along the only path of finite cost, found by extending the state of each position in turn."""
-        n, arc, known = len(text), self.arcs.get, self.open.get
-        last, came = [-1] * (n + 1), [0] * (n + 1)
-        waiting = list(range(1, n + 1))
+        """Ids along the cheapest path, found by extending the state of each position in turn.
+
+        Only ends within the longest piece are tried, so the time grows with
+        the length of the text.
+        """
+        n, arc = len(text), self.arcs.get
+        last, came = [-1] * (n + 1), [-1] * (n + 1)
+        # Costs are added in single precision, as the library does, so that equal paths end in the same choice.
+        total, single = array("f", [0.0]) * (n + 1), array("f", [0.0])
         for begin in range(n):
-            before, reached = last[begin] << 32, False
-            for end in waiting:
-                piece = arc(text[begin:end])
-                if piece is None:
-                    break
-                if piece >= 0:
-                    fits = known(before | piece)
-                    if self._follows(last[begin], piece) if fits is None else fits:
-                        last[end], came[end], reached = piece, begin, True
-                        waiting[waiting.index(end)] = 0
-            if waiting and waiting[0] == begin + 1:
-                # No piece ends behind this character, so it is spelled.
-                came[begin + 1], waiting[0], reached = begin, 0, True
-            if reached:
-                waiting = [end for end in waiting if end]
-        ids, end = [], n
+            before = last[begin] << 32
+            for end in range(begin + 1, min(n, begin + self.longest) + 1):
+                if self.weighted or came[end] < 0:
+                    piece = arc(text[begin:end])
+                    if piece is None:
+                        break
+                    if piece < 0:
+                        continue
+                    if self.weighted:
+                        single[0] = total[begin] + self.price[piece]
+                        if came[end] < 0 or single[0] < total[end]:
+                            last[end], came[end], total[end] = piece, begin, single[0]
+                    else:
+                        fits = self.open.get(before | piece)
+                        if self._follows(last[begin], piece) if fits is None else fits:
+                            last[end], came[end] = piece, begin
+            # A character without a piece of its own is spelled; for a weighted model that has a price.
+            if self.weighted:
+                single[0] = total[begin] + self.spelling
+                if text[begin] not in self.cost and (came[begin + 1] < 0 or single[0] < total[begin + 1]):
+                    last[begin + 1], came[begin + 1], total[begin + 1] = -1, begin, single[0]
+            elif came[begin + 1] < 0:
+                came[begin + 1] = begin
+        ids, end, spelled = [], n, False
         while end:
             piece, begin = last[end], came[end]
-            ids += [piece] if piece >= 0 else [self.byte_ids.get(b, self.unknown) for b in reversed(text[begin:end].encode())]
-            end = begin
+            if piece >= 0:
+                ids.append(piece)
+            elif self.byte_ids:
+                ids += [self.byte_ids[b] for b in reversed(text[begin:end].encode())]
+            elif not spelled:
+                ids.append(self.unknown)
+            end, spelled = begin, piece < 0
         return ids[::-1]
 
     def __missing__(self, stretch: str) -> bytes:
@@ -119,6 +145,8 @@ class PieceTransducer(dict):
         """Ids of the text as little-endian 32-bit numbers."""
         if not text:
             return b""
+        if self.weighted:  # whole, since the rounding of summed costs decides between equal paths
+            return array("i", self._shortest_path(self.prefix + text.replace(" ", MARK))).tobytes()
         if "  " in text or MARK in text or text[0] == " " or not self.prefix:
             stretches = STRETCH.findall(self.prefix + text.replace(" ", MARK))
         else:
