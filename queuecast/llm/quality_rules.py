@@ -129,8 +129,9 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, false_rejection: f
                       id_col: str = DOC_ID) -> DataFrame:
     """(stratum, rule, cutoff): the cutoffs proven to reject few good documents.
 
-    ``labels`` holds (id, quality 0 or 1); other values are ignored and
-    repeated ids count once, as bad if any row says so.  ``false_rejection`` is
+    ``labels`` holds (id, quality 0 or 1); other values are ignored.  An id
+    counts once, however many rows or labels it has, as bad if any label says
+    so.  ``false_rejection`` is
     the largest share of good documents that all rules of a stratum together
     may reject.  It is proven in two ways: jointly, for everything that the
     cutoffs up to a step of ``STEPS`` reject, which about 120 good documents
@@ -151,7 +152,9 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, false_rejection: f
         for i, (rule, cutoff) in enumerate(STEPS)
     ])
     first = F.get(F.filter("tests", lambda t: t["over"]), F.lit(0))["step"]
-    tested = passed.join(marks, "_id").select(_of(STRATUM).alias("stratum"), "good", tests.alias("tests"))
+    # Repeated rows of an id are one document, so they are evidence once.
+    once = passed.join(marks, "_id").groupBy("_id").agg(F.min(MEASURES).alias(MEASURES), F.min("good").alias("good"))
+    tested = once.select(_of(STRATUM).alias("stratum"), "good", tests.alias("tests"))
     counts = tested.select("stratum", "good", first.alias("first"), F.explode("tests").alias("test")).groupBy(
         "stratum", "test.rule", "test.cutoff"
     ).agg(
@@ -207,8 +210,10 @@ def judged_documents(docs: DataFrame, labels: DataFrame, id_col: str = DOC_ID, t
 
 def passing_documents(docs: DataFrame, labels: DataFrame, id_col: str = DOC_ID, text_col: str = TEXT) -> DataFrame:
     """The input rows that pass, unchanged; see ``judged_documents`` for how odd rows are judged."""
-    measured = written(with_measures(docs, text_col), "measured")
-    return measured.where(verdict(certified_cutoffs(measured, labels, id_col=id_col))).select(*docs.columns)
+    whole = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    measured = written(docs.select(whole, measures(F.col(text_col)).alias(MEASURES)), "measured")
+    evidence = measured.select(F.col("row")[id_col].alias(id_col), MEASURES)
+    return measured.where(verdict(certified_cutoffs(evidence, labels, id_col=id_col))).select("row.*")
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:

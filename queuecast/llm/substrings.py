@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from queuecast.llm.tables import DOC_ID, TEXT, landed
+from queuecast.llm.tables import DOC_ID, TEXT, free_name, landed
 
 #: One random 16-bit number for each byte value, from a fixed seed.
 GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256, dtype=np.uint16)
@@ -136,7 +136,9 @@ def without_shared_passages(docs: DataFrame, min_words: int = 20, text_col: str
     gives an empty result.
     """
     key = F.xxhash64(F.col(id_col).cast("string"), F.col(text_col))
-    keyed = docs.drop(removed_col).withColumn("_key", key)
+    docs = docs.drop(removed_col)
+    own_key = free_name(docs, "_key")
+    keyed = docs.withColumn(own_key, key)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -149,13 +151,14 @@ def without_shared_passages(docs: DataFrame, min_words: int = 20, text_col: str
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(found))], names=["_key", "digest"])
 
-    texts = keyed.where(F.col(text_col).isNotNull()).select("_key", F.col(text_col).cast("binary").alias("body"))
+    texts = keyed.where(F.col(text_col).isNotNull()).select(F.col(own_key).alias("_key"), F.col(text_col).cast("binary").alias("body"))
     held = texts.mapInArrow(digests, "_key long, digest long")
     holders = held.groupBy("digest").agg(F.min("_key").alias("keeper"), F.max("_key").alias("other")).where("keeper < other")
-    shared = held.join(holders, "digest").where("_key <> keeper").groupBy("_key").agg(F.collect_set("digest").alias("_shared"))
+    shared = held.join(holders, "digest").where("_key <> keeper").groupBy(F.col("_key").alias(own_key)).agg(
+        F.collect_set("digest").alias(free_name(keyed, "_shared")))
 
-    schema = T.StructType([*docs.drop(removed_col).schema.fields, T.StructField(removed_col, T.LongType())])
-    text_at = docs.drop(removed_col).columns.index(text_col)
+    schema = T.StructType([*docs.schema.fields, T.StructField(removed_col, T.LongType())])
+    text_at = docs.columns.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -170,7 +173,7 @@ def without_shared_passages(docs: DataFrame, min_words: int = 20, text_col: str
             columns[text_at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], names=schema.names)
 
-    return keyed.join(shared, "_key", "left").drop("_key").mapInArrow(cut, schema)
+    return keyed.join(shared, own_key, "left").drop(own_key).mapInArrow(cut, schema)
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
