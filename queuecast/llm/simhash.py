@@ -10,6 +10,7 @@ pairs, and the forests are joined into components.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations, repeat
 
@@ -134,6 +135,18 @@ def shard_keys(fp: Column, blocks: int, same: int) -> Column:
     return F.array(*keys)
 
 
+def range_starts(fp: Column, ranges: int, bits: int) -> Column:
+    """One key for each of ``ranges`` bit ranges of a fingerprint: the range's first ``bits`` bits.
+
+    Two fingerprints that differ in fewer bits than there are ranges agree on
+    a whole range, so they share a key.
+    """
+    if not bits:
+        return F.array(F.lit(0).cast("long"))
+    starts = [round(i * BITS / ranges) for i in range(ranges)]
+    return F.array(*[F.xxhash64(F.lit(n), F.shiftrightunsigned(fp, at).bitwiseAND(F.lit((1 << bits) - 1))) for n, at in enumerate(starts)])
+
+
 def _search_shards(sharded: DataFrame, radius: int) -> DataFrame:
     """Forest edges (a, b) found in each shard; shards arrive sorted and are searched one at a time."""
 
@@ -163,14 +176,16 @@ def _search_shards(sharded: DataFrame, radius: int) -> DataFrame:
     return sharded.repartition("shard").sortWithinPartitions("shard").select("shard", "fp").mapInArrow(run, "a long, b long")
 
 
-def near_fingerprints(distinct_fps: DataFrame, radius: int = 2, shard_rows: int = 20_000) -> DataFrame:
+def near_fingerprints(distinct_fps: DataFrame, radius: int = 2, shard_rows: int = 20_000, tree_rows: int = 500) -> DataFrame:
     """Edges (a, b) that connect all distinct fingerprints within ``radius`` bits of each other.
 
-    Shards agree on two of ``radius + 2`` bit ranges.  The members of any
-    shard above ``shard_rows`` are dealt anew by most of their bits, which
-    bounds a shard by the number of values its free bits can take.
+    Fingerprints are dealt by the first bits of each of ``radius + 1`` ranges,
+    by so many that a shard's tree holds about ``tree_rows`` of them.  The
+    members of any shard above ``shard_rows`` are dealt anew by most of their
+    bits, which bounds a shard by the number of values its free bits can take.
     """
-    keyed = distinct_fps.select("fp", F.explode(shard_keys(F.col("fp"), radius + 2, 2)).alias("shard"))
+    bits = min(BITS // (radius + 1), max(0, math.ceil(math.log2(max(distinct_fps.count(), 1) / tree_rows))))
+    keyed = distinct_fps.select("fp", F.explode(range_starts(F.col("fp"), radius + 1, bits)).alias("shard"))
     large = keyed.groupBy("shard").count().where(F.col("count") > shard_rows).select("shard")
     fine = 4 * (radius + 2) // 2
     dense = keyed.join(large, "shard", "left_semi").select("fp").distinct()

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -53,20 +54,27 @@ def test_near_duplicate_groups_equal_all_pairs(docs, texts):
     assert got == [(i, f"{p:016x}", g) for i, (p, g) in enumerate(zip(prints, group))]
 
 
-@pytest.mark.parametrize("shard_rows", [3, 20_000])
-def test_fingerprint_search_links_every_near_pair(spark, shard_rows):
+@pytest.mark.parametrize("shard_rows, tree_rows", [(3, 5), (20_000, 5), (20_000, 500)])
+def test_fingerprint_search_links_every_near_pair(spark, shard_rows, tree_rows):
     rng = random.Random(2)
     values = {rng.getrandbits(64) for _ in range(40)}
     for v in list(values):
         values |= {v ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for _ in range(5)}
     signed = [(v - (1 << 64) if v >> 63 else v,) for v in values]
-    edges = simhash.near_fingerprints(spark.createDataFrame(signed, "fp long"), shard_rows=shard_rows)
+    edges = simhash.near_fingerprints(spark.createDataFrame(signed, "fp long"), shard_rows=shard_rows, tree_rows=tree_rows)
     root = {r["node"]: r["root"] for r in components.connected_components(edges).collect()}
     for (a,), (b,) in itertools.combinations(signed, 2):
         if ((a ^ b) & (1 << 64) - 1).bit_count() <= 2:
             assert root[a] == root[b]
 
 
+def test_trees_hold_hundreds_of_fingerprints(spark):
+    rng = random.Random(5)
+    fps = spark.createDataFrame([(rng.getrandbits(64) - (1 << 63),) for _ in range(4000)], "fp long")
+    sizes = [r["count"] for r in fps.select(F.explode(simhash.range_starts(F.col("fp"), 3, 3)).alias("k")).groupBy("k").count().collect()]
+    assert len(sizes) == 24 and min(sizes) > 300
+
+
 def test_components_of_a_long_chain(spark):
     order = list(range(300))
     random.Random(1).shuffle(order)
@@ -129,6 +137,14 @@ def test_rule_measures_equal_a_plain_count(docs, texts, spark):
         assert r["kept"] == (not r["base_failed"]) == (len(words) >= 10 and 100 * len(covered) <= 20 * len(words))
 
 
+def test_repeated_rows_are_one_piece_of_evidence(spark):
+    clean, shouting = "plain words make up this calm text about nothing much at all ", "LOUD WORDS IN CAPITALS ALL OVER THE PLACE NOW OK GO"
+    rows = [(i, f"{clean}{i}") for i in range(60)] + [(60 + i, f"{shouting} {i}") for i in range(40)]
+    docs = spark.createDataFrame(rows * 6, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < 60).cast("int").alias("quality"))
+    assert quality_rules.certified_cutoffs(quality_rules.with_measures(docs), labels).collect() == []
+
+
 def test_binomial_tail_is_exact(spark):
     cases = [(0, 100), (3, 900), (5, 5000), (20, 3000), (40, 3000)]
     got = spark.createDataFrame(cases, "k int, n int").select(quality_rules.binomial_tail(F.col("k"), F.col("n"), 0.01)).collect()
@@ -150,8 +166,8 @@ def test_cutoffs_need_enough_labels(spark):
 def test_packed_ids_restore_every_document(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     reference = Tokenizer.from_file(path)
-    reference.encode_special_tokens = True
-    rows = list(enumerate([*texts, *SPLIT_TEXTS]))
+    blanks = [c * 2_000_000 + "x" for c in " \t\n"]
+    rows = list(enumerate([*texts, *SPLIT_TEXTS, "՘࢏ a꟏1 \U00031350", *blanks]))
     found = packing.packed_pieces(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), path, length=64).collect()
     ids = {i: [] for i, _ in rows}
     for r in sorted(found, key=lambda r: (r["doc_id"], r["start"])):
@@ -210,3 +226,40 @@ def test_neighbours_find_nine_in_ten(spark):
     found = {(r["query_id"], r["vec_id"]) for r in got}
     exact = {(q, int(i)) for q in range(0, 3000, 50) for i in np.argsort(-unit @ unit[q])[1:6]}
     assert len(got) == 300 and len(found & exact) >= 0.9 * len(exact)
+
+
+def weighted_model(path, byte_fallback):
+    """A made-up weighted model file over a few letters."""
+    from sentencepiece import sentencepiece_model_pb2 as pb
+
+    rng = random.Random(6)
+    model = pb.ModelProto()
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = 1, byte_fallback
+    model.normalizer_spec.add_dummy_prefix, model.normalizer_spec.remove_extra_whitespaces = True, False
+    pieces = {"▁", "a", "b", "c"} | {rng.choice(["▁", ""]) + "".join(rng.choices("abc", k=rng.randint(1, 5))) for _ in range(60)}
+    special = [("<unk>", 2), ("<s>", 3), ("</s>", 3)] + [(f"<0x{b:02X}>", 6) for b in range(256 * byte_fallback)]
+    for piece, kind in special + [(p, 1) for p in sorted(pieces)]:
+        model.pieces.add(piece=piece, score=-rng.uniform(2, 12) if kind == 1 else 0.0, type=kind)
+    with open(path, "wb") as f:
+        f.write(model.SerializeToString())
+
+
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_weighted_pieces_equal_the_library(tmp_path, byte_fallback):
+    path = str(tmp_path / "weighted.model")
+    weighted_model(path, byte_fallback)
+    library, own = sentencepiece.SentencePieceProcessor(model_file=path), pieces.PieceTransducer(path)
+    rng = random.Random(2)
+    for text in ["".join(rng.choices("aaabbbccc  é漢", k=rng.randint(1, 60))) for _ in range(300)]:
+        assert np.frombuffer(own.encode(text), "<i4").tolist() == library.encode(text)
+
+
+def test_a_long_word_takes_linear_time():
+    own = pieces.PieceTransducer(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = random.Random(1)
+    text = "".join(rng.choices("etaoinshrdlu", k=200_000))
+    assert np.frombuffer(own.encode(text), "<i4").tolist() == library.encode(text)
+    start = time.process_time()
+    own.encode(text[::-1] * 5)
+    assert time.process_time() - start < 60

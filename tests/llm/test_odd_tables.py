@@ -5,6 +5,7 @@ import os
 import pytest
 
 from queuecast.llm import language, language_model, neighbours, packing, pieces, quality_model, quality_rules, simhash, substrings, toxicity
+from queuecast.llm.tables import free_name
 
 SCHEMA = "doc_id long, text string, lang string, score double, root long, body string, _id long, n long"
 WORDS = "the quick brown fox jumps over a lazy dog and runs far away from here today"
@@ -97,3 +98,17 @@ def test_unusable_vectors_take_no_part(spark):
     got = neighbours.nearest_neighbours(vectors, "vec_id % 50 = 0").orderBy("query_id", "rank").collect()
     assert [tuple(r) for r in got] == [(50, 1, 1, 1.0), (50, 2, 2, 1.0), (50, 3, 7, 0.0)]
     assert neighbours.nearest_neighbours(vectors.limit(0), "vec_id % 50 = 0").collect() == []
+
+
+def test_stages_carry_every_column_unchanged(docs, labels):
+    names = {"root": "_key", "body": "_shared", "_id": "_measures", "n": "n_removed_words", "score": "row"}
+    named = docs.where("doc_id not in (5, 6)").withColumnsRenamed(names)
+    before = {tuple(r[c] for c in names.values()) for r in named.collect()}
+    removed = free_name(named, "n_removed_words")
+    for stage in (
+        lambda d: toxicity.clean_documents(d, labels), lambda d: quality_rules.passing_documents(d, labels), simhash.one_of_each_group,
+        lambda d: substrings.without_shared_passages(d, removed_col=removed).select(*d.columns),
+    ):
+        kept = stage(named)
+        assert kept.columns == named.columns
+        assert {tuple(r[c] for c in names.values()) for r in kept.collect()} <= before
