@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from queuecast.llm.packing import default_tokenizer_file, packed_pieces, piece_digests
 from queuecast.llm.quality_rules import passing_documents
 from queuecast.llm.simhash import one_of_each_group
 from queuecast.llm.substrings import without_shared_passages
-from queuecast.llm.tables import landed, written
+from queuecast.llm.tables import TEXT, free_name, landed, written
 from queuecast.llm.toxicity import clean_documents
 
 
@@ -28,8 +29,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that another document keeps."""
-    return without_shared_passages(docs).select(*docs.columns)
+    """Documents without the passages that another document keeps; one that held nothing else goes."""
+    removed = free_name(docs, "n_removed_words")
+    cut = without_shared_passages(docs, removed_col=removed)
+    return cut.where((F.col(removed) == 0) | F.col(TEXT).rlike(r"\S")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
