@@ -12,6 +12,7 @@ import json
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -83,11 +84,7 @@ class PreTokens(dict):
                 counts.update(self.pattern.findall(stretch))
             elif stretch:
                 first, *rest = stretch.split(" ")
-                words = Counter(map(" ".__add__, rest))
-                words[first] += 1
-                for word, n in words.items():
-                    for piece in self[word]:
-                        counts[piece] += n
+                counts.update(chain(self[first], chain.from_iterable(map(self.__getitem__, map(" ".__add__, rest)))))
         return counts
 
 
