@@ -45,11 +45,6 @@ def hour_between(hour: Column, first: int, last: int) -> Column:
     return flag(hour.between(first, last))
 
 
-def calendar_parts(df: DataFrame, time_col: str = C.TIME) -> DataFrame:
-    """Add hour, dow and month."""
-    t = F.col(time_col)
-    return df.withColumns({"hour": hour_of_day(t), "dow": day_of_week(t), "month": month_of_year(t)})
-
 
 def cyclical_columns(time_col: str = C.TIME) -> dict[str, Column]:
     """Sine/cosine encodings of hour (period 24), weekday (7) and month (12)."""

@@ -3,9 +3,8 @@
 The dictionary numbers distinct names 0, 1, 2, ... in code-point order.  It
 is built without funnelling names through one task: a range-partitioned sort,
 then each partition's offset from the counts of the partitions before it.
-Applying it is a join on the name; the dictionary is broadcast only when its
-row count, known from fitting, is below ``broadcast_max_rows``, otherwise the
-join shuffles and adaptive execution splits the hot-name partition.
+Applying it is a join on the name, which Spark plans by the dictionary's size;
+where it shuffles, adaptive execution splits the partition of a hot name.
 """
 
 from __future__ import annotations

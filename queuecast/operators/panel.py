@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from queuecast import config as C
 
@@ -14,10 +13,6 @@ def drop_sparse_columns(df: DataFrame, columns: list[str] | None = None) -> Data
     return df.drop(*(columns if columns is not None else C.SPARSE_COLUMNS))
 
 
-def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
-    """Names of the numeric columns, in schema order."""
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
-
 
 def sort_panel(df: DataFrame, cols: C.PanelColumns = C.DEFAULT_COLUMNS) -> DataFrame:
     """Order by time, site, then entity name (code-point order), nulls last.

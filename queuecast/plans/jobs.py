@@ -495,7 +495,9 @@ def mlp_predict_job(spark, folder):
 
     std = standardize_features_job(spark, folder)
     net = ReluNetwork.initial(len(C.FEATURES), 5, 42)
-    return std.select(*KEY, net.expression([F.col(c) for c in C.FEATURES]).alias("y_pred"))
+    # A feature that no row has a value for counts as average.
+    inputs = [F.coalesce(F.col(c), F.lit(0.0)) for c in C.FEATURES]
+    return std.select(*KEY, net.expression(inputs).alias("y_pred"))
 
 
 def mlp_fit_job(spark, folder):

@@ -57,7 +57,3 @@ def write_clean_readings(raw: DataFrame, path: str, cols: C.PanelColumns = C.DEF
     n_in = raw.count()
     n_out = raw.sparkSession.read.parquet(path).count()
     return IngestReport(n_in, n_out, n_in - n_out)
-
-
-def load_clean_readings(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
