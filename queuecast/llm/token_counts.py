@@ -24,7 +24,7 @@ from queuecast.llm.packing import SPLIT, WIDE_SPACE, default_tokenizer_file
 from queuecast.llm.tables import DOC_ID, TEXT, landed, written
 
 #: Frequent pre-tokens whose counts are broadcast: at most this many, none longer than this.
-COMMON_WORDS, COMMON_LENGTH = 50_000, 40
+COMMON_WORDS, COMMON_LENGTH = 200_000, 40
 
 
 class PreTokens(dict):
