@@ -87,41 +87,55 @@ class PieceTransducer(dict):
         found = self.open[last << 32 | piece] = self._merged("".join(pair)) == pair
         return found
 
+    def _merge_path(self, text: str) -> tuple[list[int], list[int]]:
+        """(piece, beginning) of the arc into each position on the only path of finite cost."""
+        n, longest, arc, known = len(text), self.longest, self.arcs.get, self.open.get
+        last, came = [-1] * (n + 1), [-1] * (n + 1)
+        for begin in range(n):
+            before = last[begin] << 32
+            for end in range(begin + 1, min(n, begin + longest) + 1):
+                if came[end] >= 0:
+                    continue
+                piece = arc(text[begin:end])
+                if piece is None:
+                    break
+                if piece >= 0:
+                    fits = known(before | piece)
+                    if self._follows(last[begin], piece) if fits is None else fits:
+                        last[end], came[end] = piece, begin
+            if came[begin + 1] < 0:
+                # No piece ends behind this character, so it is spelled.
+                came[begin + 1] = begin
+        return last, came
+
+    def _weighted_path(self, text: str) -> tuple[list[int], list[int]]:
+        """(piece, beginning) of the cheapest arc into each position; a character without a piece has a price of its own."""
+        n = len(text)
+        last, came = [-1] * (n + 1), [-1] * (n + 1)
+        # Costs are added in single precision, as the library does, so that equal paths end in the same choice.
+        total, cost = array("f", [0.0]) * (n + 1), array("f", [0.0])
+        for begin in range(n):
+            arcs = [(begin + 1, -1, self.spelling)] if text[begin] not in self.cost else []
+            for end in range(begin + 1, min(n, begin + self.longest) + 1):
+                piece = self.arcs.get(text[begin:end])
+                if piece is None:
+                    break
+                if piece >= 0:
+                    arcs.append((end, piece, self.price[piece]))
+            for end, piece, price in arcs:
+                cost[0] = total[begin] + price
+                if came[end] < 0 or cost[0] < total[end]:
+                    last[end], came[end], total[end] = piece, begin, cost[0]
+        return last, came
+
     def _shortest_path(self, text: str) -> list[int]:
         """Ids along the cheapest path, found by extending the state of each position in turn.
 
         Only ends within the longest piece are tried, so the time grows with
         the length of the text.
         """
-        n, arc = len(text), self.arcs.get
-        last, came = [-1] * (n + 1), [-1] * (n + 1)
-        # Costs are added in single precision, as the library does, so that equal paths end in the same choice.
-        total, single = array("f", [0.0]) * (n + 1), array("f", [0.0])
-        for begin in range(n):
-            before = last[begin] << 32
-            for end in range(begin + 1, min(n, begin + self.longest) + 1):
-                if self.weighted or came[end] < 0:
-                    piece = arc(text[begin:end])
-                    if piece is None:
-                        break
-                    if piece < 0:
-                        continue
-                    if self.weighted:
-                        single[0] = total[begin] + self.price[piece]
-                        if came[end] < 0 or single[0] < total[end]:
-                            last[end], came[end], total[end] = piece, begin, single[0]
-                    else:
-                        fits = self.open.get(before | piece)
-                        if self._follows(last[begin], piece) if fits is None else fits:
-                            last[end], came[end] = piece, begin
-            # A character without a piece of its own is spelled; for a weighted model that has a price.
-            if self.weighted:
-                single[0] = total[begin] + self.spelling
-                if text[begin] not in self.cost and (came[begin + 1] < 0 or single[0] < total[begin + 1]):
-                    last[begin + 1], came[begin + 1], total[begin + 1] = -1, begin, single[0]
-            elif came[begin + 1] < 0:
-                came[begin + 1] = begin
-        ids, end, spelled = [], n, False
+        last, came = self._weighted_path(text) if self.weighted else self._merge_path(text)
+        ids, end, spelled = [], len(text), False
         while end:
             piece, begin = last[end], came[end]
             if piece >= 0:
