@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -67,3 +67,17 @@ def latest(spark: SparkSession, root: str) -> str | None:
     """The folder last published below ``root``."""
     numbers = [n for n in entries(spark, root) if n.isdigit()]
     return f"{root}/{max(numbers, key=int)}" if numbers else None
+
+
+def stored_by_key(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Write ``rows`` to ``path`` in sorted buckets of ``key`` and return them as a table.
+
+    There are as many buckets as shuffle partitions, so a join on the whole
+    key reads them in place and moves only its other side.  The table's name
+    lasts as long as the session's catalog, its files as long as the folder.
+    """
+    spark = rows.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"by_key_{uuid.uuid4().hex}"
+    rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key).option("path", path).saveAsTable(name)
+    return spark.table(name)
