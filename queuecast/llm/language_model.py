@@ -220,17 +220,28 @@ def _first_guess(rows: np.ndarray, common: np.ndarray, states: int, rounds: int
     return model
 
 
-def train(rows: DataFrame, lexicon: Lexicon, states: int = 8, passes: int = 3, first_docs: int = 1500) -> HiddenMarkovModel:
-    """Baum-Welch over all training rows, started from a fit to at most ``first_docs`` of them.
+def spread_stretches(symbols: str, most: int) -> Column:
+    """Stretches of 128 symbols of a text, or ``most`` of them at even distances if it has more."""
+    size = 4 * SEGMENT
+    whole = f"ceil(length({symbols}) / {size})"
+    return F.expr(f"transform(sequence(0L, least({whole}, {most}) - 1), i -> substring({symbols}, "
+                  f"cast(1 + {size} * (i * {whole} div least({whole}, {most})) as int), {size}))")
 
-    Long texts are cut into stretches of 128 symbols for training only.
+
+def train(rows: DataFrame, lexicon: Lexicon, states: int = 8, passes: int = 3, first_docs: int = 1500,
+          first_stretches: int = 16) -> HiddenMarkovModel:
+    """Baum-Welch over all training rows, started from a fit to a few stretches of at most ``first_docs`` of them.
+
+    Texts are cut into stretches of 128 symbols for training only.  The first
+    fit runs on the driver and takes at most ``first_stretches`` of each text;
+    every pass after it counts all of them.
     """
     m = lexicon.n_symbols
     common = np.r_[lexicon.counts[: lexicon.symbols] + 1.0, lexicon.class_total]
     common /= common.sum()
     learned = rows.where("trains")
-    sample = hashed_sample(learned.select("symbols"), first_docs, "symbols").collect()
-    model = _first_guess(segments([np.frombuffer(r["symbols"], np.int32) for r in sample], m), common, states)
+    sample = hashed_sample(learned.select(spread_stretches("symbols", first_stretches).alias("some")), first_docs, "some").collect()
+    model = _first_guess(segments([np.frombuffer(s, np.int32) for r in sample for s in r["some"]], m), common, states)
 
     for _ in range(passes):
         shared = rows.sparkSession.sparkContext.broadcast(model)

@@ -10,6 +10,7 @@ cosines rank what they find.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -128,21 +129,25 @@ class Shard:
             for own, vector, length, beam in zip(query_ids[at : at + BLOCK].tolist(), q, lengths, beams):
                 rows = beam[beam >= 0][: 3 * self.k + 1]
                 cosines = (self.matrix[rows] * vector).sum(1) / (self.norms[rows] * length)
-                near = [(-c, i) for r, c in zip(rows.tolist(), cosines.tolist()) for i in self.ids[r] if i != own]
-                out += [(own, i, -c) for c, i in sorted(near)[: self.k]]
+                near = {}
+                for gap, i in sorted((-c, i) for r, c in zip(rows.tolist(), cosines.tolist()) for i in self.ids[r] if i != own):
+                    near.setdefault(i, -gap)
+                out += [(own, i, c) for i, c in islice(near.items(), self.k)]
         return out
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 5, shard_rows: int = 4096,
+def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 5, shard_mb: int = 256,
                        id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, id, score): the ``k`` nearest rows by cosine of each row that meets ``is_query``.
 
     Every usable vector is indexed.  Equal vectors are indexed once with their
     ``k + 1`` smallest ids, which are all that can rank, since ties go to the
-    smaller id.  Distinct vectors are dealt to shards of about ``shard_rows``,
-    and all queries visit each shard.  A row with a null id, and a vector that
+    smaller id.  All queries visit each shard, so the number of shards grows
+    only with the square root of the number of distinct vectors, as long as a
+    shard's vectors fit in ``shard_mb``.  A row with a null id, and a vector that
     is null, empty, zero or holds a null or non-finite number, takes no part;
-    vectors of different length are never compared.  Repeated rows count once.
+    vectors of different length are never compared.  Repeated rows count once,
+    and an id with several vectors counts by its nearest one.
     An empty table gives an empty result and other columns are ignored.
     """
     whole = F.transform(F.col(vector_col), lambda v: v.cast("double"))
@@ -153,7 +158,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 5, shard_rows
     smallest = F.row_number().over(Window.partitionBy("v").orderBy("id"))
     points = usable.select("id", "v").withColumn("n", smallest).where(F.col("n") <= k + 1).groupBy("v").agg(F.collect_list("id").alias("ids"))
     points = written(points.withColumn("size", F.size("v")), "points")
-    shards = points.groupBy("size").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
+    shards = points.groupBy("size").agg(
+        F.ceil(F.greatest(F.sqrt(F.count("*")) / 16, F.count("*") * F.col("size") * 8 / (shard_mb << 20))).cast("int").alias("shards"))
     dealt = points.join(F.broadcast(shards), "size").select(
         F.struct("size", F.pmod(F.xxhash64("v"), "shards").cast("int").alias("part")).alias("shard"),
         F.lit(False).alias("asks"), F.lit(None).cast("long").alias("id"), "ids", "v",
@@ -185,7 +191,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 5, shard_rows
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     turn = F.expr(f"(shard.part + shard.size) % {tasks}").cast("int")
     together = dealt.unionByName(asked).repartitionById(tasks, turn).sortWithinPartitions("shard", "asks")
-    found = together.mapInArrow(run, "query_id long, id long, score double").dropDuplicates(["query_id", "id"])
+    found = together.mapInArrow(run, "query_id long, id long, score double").groupBy("query_id", "id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
 

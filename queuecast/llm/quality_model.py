@@ -134,9 +134,18 @@ class AttentionModel:
         return run(text.cast("string"))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 8_000, id_col: str = DOC_ID, text_col: str = TEXT) -> AttentionModel:
-    """Train on at most ``max_docs`` labelled documents, whole texts, whose passage rows are what reaches the driver.
+def spread_passages(text: bytes, most: int) -> np.ndarray:
+    """The passages of a text, or ``most`` of them at even distances if it has more."""
+    rows = passages(text)
+    return rows if len(rows) <= most else rows[np.linspace(0, len(rows) - 1, most).astype(int)]
 
+
+def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 8_000, max_passages: int = 32,
+                id_col: str = DOC_ID, text_col: str = TEXT) -> AttentionModel:
+    """Train on at most ``max_docs`` labelled documents and ``max_passages`` passages of each.
+
+    Passage rows are what reaches the driver, so both bounds together limit
+    its memory however long the texts are.  Scoring reads every passage.
     ``labels`` holds (id, quality 0 or 1); other values are ignored.  Without
     labels the model stays as initialised.
     """
@@ -144,7 +153,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 8_000, id_co
     @F.pandas_udf("binary")
     def rows_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([passages((t or "").encode()).astype(np.float16).tobytes() for t in texts])
+            yield pd.Series([spread_passages((t or "").encode(), max_passages).astype(np.float16).tobytes() for t in texts])
 
     found = labelled_sample(docs, labels, "quality", max_docs, id_col, text_col).select("y", rows_of("body").alias("rows")).collect()
     if not found:

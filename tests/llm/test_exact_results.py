@@ -221,13 +221,22 @@ def test_neighbours_find_nine_in_ten(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(40, 16))[rng.integers(0, 40, 3000)] + 0.5 * rng.normal(size=(3000, 16))
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
-    got = neighbours.nearest_neighbours(vectors, "vec_id % 50 = 0", shard_rows=1000).collect()
+    got = neighbours.nearest_neighbours(vectors, "vec_id % 50 = 0").collect()
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     found = {(r["query_id"], r["vec_id"]) for r in got}
     exact = {(q, int(i)) for q in range(0, 3000, 50) for i in np.argsort(-unit @ unit[q])[1:6]}
     assert len(got) == 300 and len(found & exact) >= 0.9 * len(exact)
 
 
+def test_an_id_with_two_vectors_counts_by_the_nearer(spark):
+    # Ids 1 and 2 repeat with other vectors; the distances are made up.
+    rows = [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (1, [1.0, 0.1]), (2, [1.0, 0.2]), (2, [1.0, 0.3]), (3, [1.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(vectors, "vec_id = 0", k=3).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == [1, 2, 3]
+    assert [r["score"] for r in got] == pytest.approx([1 / math.hypot(1, x) for x in (0.1, 0.2, 1.0)])
+
+
 def weighted_model(path, byte_fallback):
     """A made-up weighted model file over a few letters."""
     from sentencepiece import sentencepiece_model_pb2 as pb
