@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding as a shortest path through a transducer.
 
-The transducer first writes blanks as visible marks.  It then reads a text
-piece by piece, its states being the piece read last, and spells characters
+The transducer first rewrites characters by the model file's own table and
+writes blanks as visible marks.  It then reads a text piece by piece, its states being the piece read last, and spells characters
 without a piece as bytes.  In a weighted model an arc costs what its piece does,
 and the cheapest path wins.  For a merge vocabulary an arc from one piece to the
 next costs nothing if merging their joint text gives back just these two, and
@@ -20,20 +20,55 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from sentencepiece import sentencepiece_model_pb2
+from sentencepiece import SentencePieceNormalizer, sentencepiece_model_pb2
 
 from queuecast.llm.tables import DOC_ID, TEXT, landed
 
 MARK = "▁"
 #: Marks and the word behind them; no piece reaches from a word into the next marks.
 STRETCH = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-NORMAL, UNKNOWN, BYTE, WEIGHTS, MERGES = 1, 2, 6, 1, 2
+BLANKS = re.compile(" +")
+NORMAL, UNKNOWN, CONTROL, BYTE, WEIGHTS, MERGES = 1, 2, 3, 6, 1, 2
 #: How much dearer than the rarest piece an unknown character is in a weighted model.
 UNKNOWN_PRICE = 10.0
 
 
+def any_of(characters: set[str]) -> str:
+    """Pattern for one of the characters."""
+    return f"[{''.join(map(re.escape, sorted(characters)))}]"
+
+
+class Rewriter:
+    """Replaces the longest source that begins at a position by its target and reads on behind it."""
+
+    def __init__(self, rules: dict[str, str]):
+        self.rules = rules
+        self.longest = max(map(len, rules))
+        # Sources of several characters are mostly letters with accents of their own: only their first two
+        # characters together are a reason to look closer, so plain text is passed over in one go.
+        longer = [s for s in rules if len(s) > 1]
+        begins = [any_of({s for s in rules if len(s) == 1})] if len(longer) < len(rules) else []
+        if longer:
+            begins.insert(0, f"{any_of({s[0] for s in longer})}(?={any_of({s[1] for s in longer})})")
+        self.begins = re.compile("|".join(begins))
+
+    def __call__(self, text: str) -> str:
+        out, at = [], 0
+        for found in self.begins.finditer(text):
+            begin = found.start()
+            if begin < at:
+                continue
+            for end in range(min(len(text), begin + self.longest), begin, -1):
+                target = self.rules.get(text[begin:end])
+                if target is not None:
+                    out += text[at:begin], target
+                    at = end
+                    break
+        return "".join([*out, text[at:]]) if at else text
+
+
 class PieceTransducer(dict):
-    """Compiled pieces, byte fallback and blanks of one merge or weighted model file.
+    """Compiled character table, pieces, byte fallback and blanks of one merge or weighted model file.
 
     As a dictionary it maps a stretch of text to its ids, as little-endian
     32-bit numbers; stretches are filled in on first use and dropped at a bound.
@@ -46,8 +81,13 @@ class PieceTransducer(dict):
             proto.ParseFromString(f.read())
         rules = proto.normalizer_spec
         kind = proto.trainer_spec.model_type
-        if kind not in (WEIGHTS, MERGES) or rules.precompiled_charsmap or rules.remove_extra_whitespaces:
-            raise ValueError(f"{path}: only merge and weighted models that keep characters and blanks as they are can be compiled")
+        if kind not in (WEIGHTS, MERGES) or not rules.escape_whitespaces or proto.trainer_spec.treat_whitespace_as_suffix:
+            raise ValueError(f"{path}: only merge and weighted models that mark the blank before a word can be compiled")
+        if any(p.type not in (NORMAL, UNKNOWN, CONTROL, BYTE) for p in proto.pieces):
+            raise ValueError(f"{path}: models with unused pieces or pieces set by the user cannot be compiled")
+        table = SentencePieceNormalizer(model_file=path).decompile() if rules.precompiled_charsmap else []
+        self.rewrite = Rewriter(dict(table)) if table else None
+        self.single_blanks = rules.remove_extra_whitespaces
         self.weighted = kind == WEIGHTS
         self.prefix = MARK if rules.add_dummy_prefix else ""
         self.names = [p.piece for p in proto.pieces]
@@ -155,13 +195,20 @@ class PieceTransducer(dict):
             self[stretch] = ids
         return ids
 
+    def normal(self, text: str) -> str:
+        """The text that the pieces spell: characters replaced by the table, and spare blanks dropped if the model does so."""
+        if self.rewrite:
+            text = self.rewrite(text)
+        return BLANKS.sub(" ", text).lstrip(" ").rstrip(f" {MARK}") if self.single_blanks else text
+
     def encode(self, text: str) -> bytes:
         """Ids of the text as little-endian 32-bit numbers."""
-        if not text:
+        given, text = text, self.normal(text)
+        if not given or self.single_blanks and not text:
             return b""
         if self.weighted:  # whole, since the rounding of summed costs decides between equal paths
             return array("i", self._shortest_path(self.prefix + text.replace(" ", MARK))).tobytes()
-        if "  " in text or MARK in text or text[0] == " " or not self.prefix:
+        if "  " in text or MARK in text or text[:1] == " " or not self.prefix:
             stretches = STRETCH.findall(self.prefix + text.replace(" ", MARK))
         else:
             stretches = map(MARK.__add__, text.split(" "))
@@ -188,8 +235,9 @@ def transducer(path: str) -> PieceTransducer:
 def piece_ids(docs: DataFrame, model_file: str, id_col: str = DOC_ID, text_col: str = TEXT) -> DataFrame:
     """(id, n_tokens, ids, round_trip) of every row.
 
-    ``round_trip`` tells whether decoding gives back the text; it fails only
-    for a text that itself holds the visible mark for blanks.  Null and empty
+    ``round_trip`` tells whether decoding gives back the text, as the model's
+    own table rewrites it; it fails only for a text that itself holds the
+    visible mark for blanks.  Null and empty
     texts have no ids.  Repeated rows and rows with a null id are encoded like
     any other, an empty table gives an empty result, and other columns are
     ignored.
@@ -202,7 +250,7 @@ def piece_ids(docs: DataFrame, model_file: str, id_col: str = DOC_ID, text_col:
                 some = b.slice(at, 500)
                 texts = some.column(1).to_pylist()
                 ids = [np.frombuffer(fst.encode(t), "<i4") for t in texts]
-                same = [fst.decode(i) == t for i, t in zip(ids, texts)]
+                same = [fst.decode(i) == fst.normal(t) for i, t in zip(ids, texts)]
                 sizes = np.array([len(i) for i in ids])
                 ends = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
                 lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))

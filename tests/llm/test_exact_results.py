@@ -237,14 +237,17 @@ def test_an_id_with_two_vectors_counts_by_the_nearer(spark):
     assert [r["score"] for r in got] == pytest.approx([1 / math.hypot(1, x) for x in (0.1, 0.2, 1.0)])
 
 
-def weighted_model(path, byte_fallback):
-    """A made-up weighted model file over a few letters."""
+def weighted_model(path, byte_fallback, table=None, single_blanks=False):
+    """A made-up weighted model file over a few letters; ``table`` names one of the library's character tables."""
     from sentencepiece import sentencepiece_model_pb2 as pb
 
     rng = random.Random(6)
     model = pb.ModelProto()
     model.trainer_spec.model_type, model.trainer_spec.byte_fallback = 1, byte_fallback
-    model.normalizer_spec.add_dummy_prefix, model.normalizer_spec.remove_extra_whitespaces = True, False
+    if table:
+        model.normalizer_spec.ParseFromString(sentencepiece.SentencePieceNormalizer(rule_name=table).serialized_normalizer_spec())
+    model.normalizer_spec.add_dummy_prefix, model.normalizer_spec.remove_extra_whitespaces = True, single_blanks
+    model.normalizer_spec.escape_whitespaces = True
     pieces = {"▁", "a", "b", "c"} | {rng.choice(["▁", ""]) + "".join(rng.choices("abc", k=rng.randint(1, 5))) for _ in range(60)}
     special = [("<unk>", 2), ("<s>", 3), ("</s>", 3)] + [(f"<0x{b:02X}>", 6) for b in range(256 * byte_fallback)]
     for piece, kind in special + [(p, 1) for p in sorted(pieces)]:
@@ -263,6 +266,22 @@ def test_weighted_pieces_equal_the_library(tmp_path, byte_fallback):
         assert np.frombuffer(own.encode(text), "<i4").tolist() == library.encode(text)
 
 
+@pytest.mark.parametrize("table, single_blanks", [("nmt_nfkc", True), ("nmt_nfkc_cf", False), (None, True)])
+def test_rewritten_characters_equal_the_library(tmp_path, table, single_blanks):
+    path = str(tmp_path / "rewriting.model")
+    weighted_model(path, True, table, single_blanks)
+    library, own = sentencepiece.SentencePieceProcessor(model_file=path), pieces.PieceTransducer(path)
+    rng = random.Random(4)
+    # Made-up mixtures of wide letters, ligatures, loose accents, Korean parts, odd blanks, control characters and blank marks.
+    letters = ["a", "b", "C", "ａ", "ﬁ", "①", "e\u0301", "\u0301", "\u0323", "\u1112", "\u1161", "\u11ab", " ", "  ", "\t", "\u3000", "\u00a0", "\u200b", "\x01", "¨", "▁", "漢"]
+    texts = ["", " ", "\x01", "▁", " a ", "ﷺ", *("".join(rng.choices(letters, k=rng.randint(1, 40))) for _ in range(2000))]
+    for text in texts:
+        ids = np.frombuffer(own.encode(text), "<i4")
+        assert ids.tolist() == library.encode(text), ascii(text)
+        if "▁" not in text:
+            assert own.decode(ids) == own.normal(text)
+
+
 def test_a_long_word_takes_linear_time():
     own = pieces.PieceTransducer(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
