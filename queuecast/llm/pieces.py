@@ -34,8 +34,11 @@ UNKNOWN_PRICE = 10.0
 
 
 def any_of(characters: set[str]) -> str:
-    """Pattern for one of the characters."""
-    return f"[{''.join(map(re.escape, sorted(characters)))}]"
+    """Pattern for one of the characters, with neighbours joined to ranges, which are faster to search than long lists."""
+    codes = sorted(map(ord, characters))
+    firsts = [c for c in codes if chr(c - 1) not in characters]
+    lasts = [c for c in codes if chr(c + 1) not in characters]
+    return "[" + "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(firsts, lasts)) + "]"
 
 
 class Rewriter:
