@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +30,7 @@ from queuecast.operators.joins import join_weather
 from queuecast.operators.panel import drop_sparse_columns
 from queuecast.operators.peers import add_peer_features
 from queuecast.sources.scoring import LINE_NO, SOURCE_FILE
+from queuecast.storage import KeptRows
 
 KEY = [C.SITE, C.ENTITY, C.TIME]
 MEDIAN_COLUMNS = [c for c in C.FEATURES if c != C.ENTITY_CODE]
@@ -86,12 +86,12 @@ def fill_features(df: DataFrame, state: FeatureState, include_label: bool = Fals
 @dataclass
 class TrainingFeatures:
     features: DataFrame
-    unfilled: DataFrame
+    unfilled: KeptRows
     state: FeatureState
 
     def release(self) -> None:
-        """Drop the cached unfilled rows once the features have been written or consumed."""
-        self.unfilled.unpersist()
+        """Remove the unfilled rows once the features have been written or consumed."""
+        self.unfilled.release()
 
 
 def build_training_features(readings: DataFrame, weather: DataFrame, exact_medians: bool = True,
@@ -104,9 +104,9 @@ def build_training_features(readings: DataFrame, weather: DataFrame, exact_media
     """
     dictionary = dictionary or EntityDictionary.fit(readings)
     # The median fit reads these rows a few times; keep them rather than recompute the windows.
-    unfilled = unfilled_training_features(readings, weather, dictionary, further).persist(StorageLevel.MEMORY_AND_DISK)
-    state = fit_feature_state(unfilled, dictionary, exact=exact_medians, further=further)
-    return TrainingFeatures(fill_features(unfilled, state, further=further), unfilled, state)
+    unfilled = KeptRows(unfilled_training_features(readings, weather, dictionary, further), "unfilled_features")
+    state = fit_feature_state(unfilled.rows, dictionary, exact=exact_medians, further=further)
+    return TrainingFeatures(fill_features(unfilled.rows, state, further=further), unfilled, state)
 
 
 @dataclass
@@ -139,6 +139,6 @@ def build_features_reference_mode(readings: DataFrame, weather: DataFrame) -> Da
     """
     dictionary = EntityDictionary.fit(readings)
     derived = drop_sparse_columns(derive_features(readings, weather))
-    rows = feature_projection(dictionary.transform(derived)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = KeptRows(feature_projection(dictionary.transform(derived)), "unfilled_features").rows
     state = fit_feature_state(rows, dictionary)
     return fill_features(rows, state, include_label=True)

@@ -30,6 +30,7 @@ from queuecast.session import job_folder, output_folder
 from queuecast.sources.readings import write_clean_readings
 from queuecast.sources.scoring import parse_timestamps
 from queuecast.sources.weather import write_clean_weather
+from queuecast.storage import KeptRows
 
 KEY = FE.KEY
 
@@ -57,7 +58,9 @@ def ingest_scoring_text_job(spark: SparkSession, folder: str) -> DataFrame:
     out = job_folder(spark, "clean_scoring")
     result = clean_scoring(spark, folder)
     result.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return result.valid
+    result.valid.write.parquet(f"{out}/table")
+    result.release()
+    return spark.read.parquet(f"{out}/table")
 
 
 def parse_timestamp_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,7 +231,9 @@ def build_scoring_features_job(spark: SparkSession, folder: str) -> DataFrame:
     scoring = clean_scoring(spark, folder)
     sf = FE.build_scoring_features(scoring.valid, weather, state)
     scoring.quarantine.unionByName(sf.unknown.select("SOURCE_FILE", "LINE_NO", "reason")).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return sf.features
+    sf.features.write.parquet(f"{out}/table")
+    scoring.release()
+    return spark.read.parquet(f"{out}/table")
 
 
 def build_features_reference_mode_job(spark, folder):
@@ -237,12 +242,14 @@ def build_features_reference_mode_job(spark, folder):
 
 def _unfilled(spark, folder):
     readings = clean_readings(spark, folder)
-    rows = FE.unfilled_training_features(readings, clean_weather(spark, folder).clean, EntityDictionary.fit(readings))
-    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+    return FE.unfilled_training_features(readings, clean_weather(spark, folder).clean, EntityDictionary.fit(readings))
 
 
 def column_medians_job(spark, folder):
-    return exact_medians(_unfilled(spark, folder), FE.MEDIAN_COLUMNS + [C.LABEL])
+    kept = KeptRows(_unfilled(spark, folder), "unfilled_features")
+    medians = exact_medians(kept.rows, FE.MEDIAN_COLUMNS + [C.LABEL])
+    kept.release()
+    return medians
 
 
 def approx_column_medians_job(spark, folder):
@@ -282,8 +289,10 @@ def label_encode_entity_job(spark, folder):
 
 
 def column_moments_job(spark, folder):
-    feats = training_features(spark, folder).features
-    return PopulationScaler.fit(feats, list(C.FEATURES)).table(spark)
+    tf = training_features(spark, folder)
+    moments = PopulationScaler.fit(tf.features, list(C.FEATURES)).table(spark)
+    tf.release()
+    return moments
 
 
 def standardize_features_job(spark, folder):
@@ -329,10 +338,10 @@ def feature_drift_report_job(spark: SparkSession, folder: str) -> DataFrame:
     }
     medians = {}
     for side, rows in sides.items():
-        kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        medians[side] = exact_medians(kept, FE.MEDIAN_COLUMNS).select(
+        kept = KeptRows(rows, "unfilled_features")
+        medians[side] = exact_medians(kept.rows, FE.MEDIAN_COLUMNS).select(
             "column_name", F.col("n").alias(f"{side}_n"), F.col("median").alias(f"{side}_median"))
-        kept.unpersist()
+        kept.release()
     scoring.release()
     return medians["train"].join(medians["scoring"], "column_name")
 

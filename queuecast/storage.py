@@ -8,6 +8,8 @@ from collections.abc import Callable
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from queuecast.session import job_folder
+
 
 def _fs(spark: SparkSession, path: str):
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -69,6 +71,25 @@ def latest(spark: SparkSession, root: str) -> str | None:
     return f"{root}/{max(numbers, key=int)}" if numbers else None
 
 
+class KeptRows:
+    """Rows worked out once and read back from a folder of their own on shared storage.
+
+    They take no executor memory, later reads fetch only the columns they need,
+    and an executor that is lost takes nothing with it.
+    """
+
+    def __init__(self, rows: DataFrame, name: str):
+        self._spark = rows.sparkSession
+        self._folder = job_folder(self._spark, name)
+        rows.write.parquet(self._folder)
+        self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
+
+    def release(self) -> None:
+        """Remove the folder; nothing that still reads these rows may be left."""
+        p, fs = _fs(self._spark, self._folder)
+        fs.delete(p, True)
+
+
 def stored_by_key(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
     """Write ``rows`` to ``path`` in sorted buckets of ``key`` and return them as a table.
 
