@@ -62,7 +62,8 @@ def removal_counts(failing: DataFrame, letters: str) -> DataFrame:
     before = F.explode(F.filter(F.array(*map(F.lit, sets)), lambda s: ~F.contains(s, F.col("filter")))).alias("before")
     after = F.explode(F.filter(F.array(*map(F.lit, sets)), lambda s: F.contains(s, F.col("filter")))).alias("before")
     candidates = failing.select("row", "part", "filter", "good", "toxic", before)
-    gone = failing.select("row", after)
+    # A few stored bytes a row grow into many wide ones here, so the planner would take this side for small enough to broadcast.
+    gone = failing.select("row", after).hint("merge")
     key = ["part", "filter", "before"]
     removed = candidates.join(gone, ["row", "before"], "left_anti").groupBy(*key).agg(
         F.count(F.lit(1)).alias("removed"), F.lit(0).cast("long").alias("redundant"), F.sum("good").alias("good_lost"), F.sum("toxic").alias("toxic_lost"))

@@ -150,3 +150,9 @@ def test_filter_audit_of_odd_tables(docs):
     same = docs.where("doc_id = 0").unionAll(docs.where("doc_id = 0")).unionAll(docs.where("doc_id = 0").withColumn("doc_id", F.lit(None).cast("long")))
     report = filter_audit.audited_filters(same, labels.limit(0)).where("filter_order = 'EABCD' and step = 1").collect()
     assert [(r["kept"], r["removed"]) for r in report] == [(3, 0)]
+
+
+def test_filter_audit_never_broadcasts_the_removed_rows(spark):
+    failing = spark.createDataFrame([("A", 1, "a", 0, 0), ("B", 1, "a", 1, 0)], "filter string, row long, part string, good long, toxic long")
+    plan = filter_audit.removal_counts(failing, "ABCDE")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
