@@ -9,7 +9,9 @@ it runs as a hash aggregate and no key ever holds more than one row.
 By default the rows are first hash-partitioned by cross-section (site,
 time).  That satisfies the grouping on the full key, and the weather join
 and the peer windows downstream are keyed on the cross-section too, so the
-readings cross the network once on the whole feature path.
+readings cross the network once on the whole feature path.  Large tables get
+partitions by their number of rows, since repetitive readings compress so well
+that partitions merged by their bytes would hold too many for one task.
 """
 
 from __future__ import annotations
@@ -23,6 +25,18 @@ from queuecast import config as C
 from queuecast.sources.common import normalise_missing
 
 
+ROWS_PER_TASK = 1_000_000
+
+
+def clustered(raw: DataFrame, cols: C.PanelColumns, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Rows partitioned by cross-section, about ``rows_per_task`` or fewer in each partition."""
+    spark, key = raw.sparkSession, [F.col(c) for c in cols.cross_section]
+    wanted = -(-raw.count() // rows_per_task)
+    if wanted <= spark.sparkContext.defaultParallelism:
+        return raw.repartition(*key)
+    return raw.repartition(max(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), *key)
+
+
 def ingest_wait_readings(raw: DataFrame, cols: C.PanelColumns = C.DEFAULT_COLUMNS,
                          cluster_by_cross_section: bool = True) -> DataFrame:
     """One row per (site, entity, time), taken from the latest-arriving row; NaN becomes null.
@@ -33,7 +47,7 @@ def ingest_wait_readings(raw: DataFrame, cols: C.PanelColumns = C.DEFAULT_COLUMN
     """
     key = cols.key
     rest = [c for c in raw.columns if c not in key and c != cols.ingested_at]
-    src = raw.repartition(*[F.col(c) for c in cols.cross_section]) if cluster_by_cross_section else raw
+    src = clustered(raw, cols) if cluster_by_cross_section else raw
     arrived = F.col(cols.ingested_at)
     latest = src.groupBy(*key).agg(*[F.max_by(F.col(c), arrived).alias(c) for c in rest], F.max(arrived).alias(cols.ingested_at))
     return normalise_missing(latest)

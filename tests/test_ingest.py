@@ -4,7 +4,7 @@ from datetime import datetime
 
 from fixtures import READING_SCHEMA, WEATHER_SCHEMA
 from queuecast import config as C
-from queuecast.sources.readings import ingest_wait_readings
+from queuecast.sources.readings import clustered, ingest_wait_readings
 from queuecast.sources.scoring import ingest_scoring_text, parse_timestamps
 from queuecast.sources.weather import ingest_weather
 
@@ -27,6 +27,11 @@ def test_latest_arrival_wins_and_nan_is_null(spark):
     assert list(ingest_wait_readings(spark.createDataFrame(rows, READING_SCHEMA)).columns)[:3] == [C.SITE, C.ENTITY, C.TIME]
 
 
+def test_partitions_grow_with_the_number_of_readings(spark):
+    raw = spark.range(3000).selectExpr("id % 7 AS PARK_ID", "timestamp_ntz'2025-03-01 10:00:00' + make_dt_interval(0, 0, cast(id AS int)) AS DATETIME")
+    assert clustered(raw, C.DEFAULT_COLUMNS, rows_per_task=10).rdd.getNumPartitions() >= 300
+
+
 def test_weather_conflicts_are_quarantined(spark):
     base = (1.0, 1.0, 1.0, 1000.0, 50.0, 1.0, 10.0)
     rows = [
