@@ -92,11 +92,9 @@ def _refine(df: DataFrame, cols: list[_Column], accuracy: int) -> None:
 
 def _rank_bands(df: DataFrame, cols: list[_Column]) -> dict[str, float]:
     """Exact middle values from the rows inside each column's band."""
-    items = []
-    for i, c in enumerate(cols):
-        v = F.col(c.name).cast("double")
-        items.append(F.struct(F.lit(i).alias("c"), F.when(_in_band(v, c), v).alias("v")))
-    long = df.select(F.explode(F.filter(F.array(*items), lambda s: s["v"].isNotNull())).alias("_s")).select("_s.c", "_s.v")
+    values = [F.when(_in_band(v, c), v) for c in cols for v in [F.col(c.name).cast("double")]]
+    # A plain array of numbers, filtered after the explode, keeps this pass over every value in generated code.
+    long = df.select(F.posexplode(F.array(*values)).alias("c", "v")).where(F.col("v").isNotNull())
     counted = long.groupBy("c", "v").agg(F.count(F.lit(1)).alias("cnt"))
     below = F.element_at(F.array(*[F.lit(c.below) for c in cols]), F.col("c") + 1)
     k1 = F.element_at(F.array(*[F.lit(c.k1) for c in cols]), F.col("c") + 1)
