@@ -38,11 +38,12 @@ def duplicate_key_profile(df: DataFrame, key: list[str], table_name: str, ignore
     Values compare as stored: null equals null, NaN equals NaN but not null
     (Spark's grouping and equality semantics).  Conflicts compare every column
     except ``ignore``.  Three chained aggregates: distinct rows with their
-    multiplicity, then per key, then the totals.
+    multiplicity, then per key, then the totals.  Rows are brought together by
+    key first, which serves both groupings, so each crosses the network once.
     """
     rest = [c for c in df.columns if c not in key]
     compared = [c for c in rest if c not in ignore]
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = df.repartition(*key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     # Rows of a key agree in a column when its minimum equals its maximum and
     # the column is null in all of them or in none (NaN counts as a value).
     aggs = [F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows")]

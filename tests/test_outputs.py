@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from fixtures import readings_df, weather_df
+from queuecast.operators.profile import duplicate_key_report
 from queuecast.plans import features as FE
 from queuecast.sources.readings import ingest_wait_readings
 from queuecast.sources.submission import read_submission_text, write_submission
@@ -33,3 +34,10 @@ def test_feature_plan_stays_in_the_jvm(spark):
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan
     assert "Window" in plan
+
+
+def test_key_profile_moves_each_row_once(spark):
+    report = duplicate_key_report(readings_df(spark), weather_df(spark))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    # Either table is dealt out by its key, then only its totals move.
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("Exchange SinglePartition") == 2
