@@ -3,9 +3,10 @@
 ``F.median`` over a whole table keeps a count for every distinct value and
 merges them in one task, which fails for continuous columns at scale.
 ``exact_medians`` instead narrows each column to a band around its middle
-ranks with mergeable approximate-quantile sketches, checks the band with exact
-counts, and ranks only the rows inside the band.  Every pass is an aggregate
-over the wide table (combined map-side); the band is bounded by
+ranks, checks the band with exact counts over every row, and ranks only the
+rows inside the band.  Where to look for the band is guessed from the quantiles
+of some rows; a guess that the counts do not confirm is made again from other
+rows, so it costs time but never changes an answer.  The band is bounded by
 ``max_band_rows`` per column before it is ranked, so no task ever holds more
 than a bounded slice.  The answer is exact: the middle value for an odd
 count, the mean of the two middle values for an even count.
@@ -13,8 +14,11 @@ count, the mean of the two middle values for an even count.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +26,8 @@ from pyspark.sql import functions as F
 DEFAULT_ACCURACY = 1_000
 # Bands up to this many rows per column are ranked directly, without sketch rounds.
 DEFAULT_MAX_BAND_ROWS = 1_000_000
+# Values of each band that a guess at a narrower one is made from, if there are as many.
+GUESS_ROWS = 100_000
 
 
 @dataclass
@@ -65,37 +71,60 @@ def _in_band(v, c: _Column):
     return cond
 
 
-def _refine(df: DataFrame, cols: list[_Column], accuracy: int) -> None:
-    """Shrink each column's band with approximate quantiles of the band, then verify by counting."""
-    margin = 3.0 / accuracy
+def _refine(df: DataFrame, cols: list[_Column], accuracy: int, attempt: int) -> None:
+    """Guess a narrower band for each column from the quantiles of some rows, then verify it by counting all rows."""
+    share = min(1.0, GUESS_ROWS / min(c.band for c in cols))
+    # Four standard deviations of a rank among so many values, besides the error of the sketch.
+    margin = 3.0 / accuracy + (2.0 / GUESS_ROWS**0.5 if share < 1.0 else 0.0)
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(c.name).cast("double")
         p1 = min(max((c.k1 - c.below) / c.band - margin, 0.0), 1.0)
         p2 = min(max((c.k2 - c.below) / c.band + margin, 0.0), 1.0)
         aggs.append(F.percentile_approx(F.when(_in_band(v, c), v), [p1, p2], accuracy).alias(f"q{i}"))
-    row = df.agg(*aggs).first()
-    candidates = [(row[f"q{i}"][0], row[f"q{i}"][1]) for i in range(len(cols))]
+    row = (df.sample(share, seed=attempt) if share < 1.0 else df).agg(*aggs).first()
+    guesses = [(c, *row[f"q{i}"]) for i, c in enumerate(cols) if row[f"q{i}"]]
+    if not guesses:
+        return
     checks = []
-    for i, (c, (lo, hi)) in enumerate(zip(cols, candidates)):
+    for i, (c, lo, hi) in enumerate(guesses):
         v = F.col(c.name).cast("double")
         checks.append(F.count_if(v < F.lit(lo)).alias(f"b{i}"))
         checks.append(F.count_if(v <= F.lit(hi)).alias(f"h{i}"))
     counts = df.agg(*checks).first()
-    for i, (c, (lo, hi)) in enumerate(zip(cols, candidates)):
+    for i, (c, lo, hi) in enumerate(guesses):
         below, upto = counts[f"b{i}"], counts[f"h{i}"]
-        if below < c.k1 and upto >= c.k2 and upto - below < c.band:
-            c.lo, c.hi, c.below, c.band = lo, hi, below, upto - below
-        else:
+        if below < c.k1 and upto >= c.k2:
+            c.settled = upto - below >= c.band or lo == hi
+            if upto - below < c.band:
+                c.lo, c.hi, c.below, c.band = lo, hi, below, upto - below
+        elif share == 1.0:
             c.settled = True
 
 
+def _counted_values(df: DataFrame, cols: list[_Column]) -> DataFrame:
+    """(place of the column, value, count) of the distinct values in each column's band."""
+    bands = [(-np.inf if c.lo is None else c.lo, np.nan if c.hi is None else c.hi) for c in cols]
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found = []
+            for column, (lo, hi) in zip(b.columns, bands):
+                v = column.drop_null().to_numpy()
+                # NaN counts as the largest number, as it does when Spark compares.
+                v = v[((v >= lo) | np.isnan(v)) & ((v <= hi) | np.isnan(hi))]
+                found.append(np.unique(v, return_counts=True))
+            places = np.repeat(np.arange(len(found), dtype=np.int32), [len(v) for v, _ in found])
+            parts = [places, np.concatenate([v for v, _ in found]), np.concatenate([n for _, n in found])]
+            yield pa.RecordBatch.from_arrays([pa.array(p) for p in parts], names=["c", "v", "n"])
+
+    wide = df.select(*[F.col(c.name).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
+    return wide.mapInArrow(distinct, "c int, v double, n long").groupBy("c", "v").agg(F.sum("n").alias("cnt"))
+
+
 def _rank_bands(df: DataFrame, cols: list[_Column]) -> dict[str, float]:
     """Exact middle values from the rows inside each column's band."""
-    values = [F.when(_in_band(v, c), v) for c in cols for v in [F.col(c.name).cast("double")]]
-    # A plain array of numbers, filtered after the explode, keeps this pass over every value in generated code.
-    long = df.select(F.posexplode(F.array(*values)).alias("c", "v")).where(F.col("v").isNotNull())
-    counted = long.groupBy("c", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    counted = _counted_values(df, cols)
     below = F.element_at(F.array(*[F.lit(c.below) for c in cols]), F.col("c") + 1)
     k1 = F.element_at(F.array(*[F.lit(c.k1) for c in cols]), F.col("c") + 1)
     k2 = F.element_at(F.array(*[F.lit(c.k2) for c in cols]), F.col("c") + 1)
@@ -138,9 +167,12 @@ def _values_at_ranks(df: DataFrame, cols: list[_Column], accuracy: int, max_band
         return c.band > max_band_rows and not c.settled
 
     while rounds < max_rounds and any(wide(c) for c in live):
-        _refine(df, [c for c in live if wide(c)], accuracy)
+        _refine(df, [c for c in live if wide(c)], accuracy, rounds)
         rounds += 1
-    return _rank_bands(df, live) if live else {}
+    # A band of one value has nothing left to rank; repetitive columns end here.
+    found = {c.name: c.lo + 0.0 for c in live if c.lo is not None and c.lo == c.hi}
+    rest = [c for c in live if c.name not in found]
+    return found | (_rank_bands(df, rest) if rest else {})
 
 
 def smallest_value(df: DataFrame, column: str, n: int, rank: int, accuracy: int = DEFAULT_ACCURACY,

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from queuecast.operators import medians
 from queuecast.operators.encode import EntityDictionary
 from queuecast.operators.folds import assign_folds
 from queuecast.operators.medians import approx_medians, exact_medians
@@ -43,6 +44,22 @@ def test_even_count_interpolates(spark):
     assert exact_medians(df, ["x"]).first()["median"] == 2.5
 
 
+def test_only_columns_with_several_values_in_their_band_are_ranked(spark, monkeypatch):
+    ranked, rank = [], medians._rank_bands
+    monkeypatch.setattr(medians, "_rank_bands", lambda df, cols: ranked.extend(c.name for c in cols) or rank(df, cols))
+    pdf, df = _frame(spark)
+    got = {r["column_name"]: r["median"] for r in exact_medians(df, ["ties", "cont"], max_band_rows=100).collect()}
+    assert ranked == ["cont"]
+    assert got == {c: pytest.approx(float(np.median(pdf[c])), abs=1e-12) for c in got}
+
+
+def test_medians_stay_exact_when_bands_are_guessed_from_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(medians, "GUESS_ROWS", 20)
+    pdf, df = _frame(spark)
+    got = {r["column_name"]: r["median"] for r in exact_medians(df, ["cont", "ints", "few"], max_band_rows=50).collect()}
+    assert got == {c: pytest.approx(float(np.nanmedian(pdf[c])), abs=1e-12) for c in got}
+
+
 def test_approx_medians_within_one_percent_rank(spark):
     pdf, df = _frame(spark, n=20000)
     got = {r["column_name"]: r["median"] for r in approx_medians(df, ["cont", "ints"]).collect()}
@@ -81,6 +98,15 @@ def test_constant_column_scales_to_zero_despite_rounding(spark):
     assert scaler.transform(df).where("k <> 0").count() == 0
 
 
+def test_scaler_puts_parts_together_and_leaves_gaps_out(spark):
+    pdf, df = _frame(spark)
+    parts = df.repartition(7).union(df.limit(0))
+    scaler = PopulationScaler.fit(parts, ["cont", "few", "empty"])
+    assert scaler.counts == [len(pdf), int(pdf.few.count()), 0]
+    assert scaler.means == [pytest.approx(pdf.cont.mean()), pytest.approx(pdf.few.mean()), None]
+    assert scaler.stds == [pytest.approx(pdf.cont.std(ddof=0)), pytest.approx(pdf.few.std(ddof=0)), None]
+
+
 def test_folds_reproducible_and_partition_free(spark):
     from datetime import datetime, timedelta
 
