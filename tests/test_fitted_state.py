@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from queuecast.operators import medians
+from queuecast.operators import encode, medians
 from queuecast.operators.encode import EntityDictionary
 from queuecast.operators.folds import assign_folds
 from queuecast.operators.medians import approx_medians, exact_medians
@@ -81,6 +81,16 @@ def test_dictionary_is_code_point_ordered_and_dense(spark):
     assert d.size == len(expected)
 
 
+def test_rows_stay_where_they_are_when_names_get_codes(spark, monkeypatch):
+    df = spark.createDataFrame([(f"ride {i % 7}", i) for i in range(100)], "ENTITY_DESCRIPTION_SHORT string, i int")
+    d = EntityDictionary.fit(df)
+    plan = lambda rows: rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan(d.transform(df)) + plan(d.unknown(df))
+    sent = sorted(d.transform(df).collect())
+    monkeypatch.setattr(encode, "SENT_NAMES", 6)
+    assert "SortMergeJoin" in plan(d.transform(df)) and sorted(d.transform(df).collect()) == sent
+
+
 def test_population_scaler(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0), (10.0, 5.0)], "x double, k double")
     s = PopulationScaler.fit(df, ["x", "k"])
