@@ -60,6 +60,15 @@ def test_medians_stay_exact_when_bands_are_guessed_from_few_rows(spark, monkeypa
     assert got == {c: pytest.approx(float(np.nanmedian(pdf[c])), abs=1e-12) for c in got}
 
 
+def test_one_guess_is_enough_for_a_table_far_larger_than_a_band(spark, monkeypatch):
+    guessed, refine = [], medians._refine
+    monkeypatch.setattr(medians, "_refine", lambda df, cols, *more: guessed.append(len(cols)) or refine(df, cols, *more))
+    monkeypatch.setattr(medians, "GUESS_ROWS", 100)
+    pdf, df = _frame(spark)
+    assert exact_medians(df, ["cont"], max_band_rows=400).first()["median"] == pytest.approx(float(np.median(pdf.cont)), abs=1e-12)
+    assert guessed == [1]
+
+
 def test_approx_medians_within_one_percent_rank(spark):
     pdf, df = _frame(spark, n=20000)
     got = {r["column_name"]: r["median"] for r in approx_medians(df, ["cont", "ints"]).collect()}
